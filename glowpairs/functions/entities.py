@@ -1,0 +1,27 @@
+"""HTML character-reference decoding, the one text step Spark has no built-in for.
+
+Decoding follows HTML5 (named, decimal and hex references, including the legacy forms
+without a semicolon), which is what Python's `html.unescape` implements. It runs as an
+Arrow-batched pandas UDF, and only values that contain '&' are sent to Python.
+"""
+
+from __future__ import annotations
+
+import html
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
+
+
+@pandas_udf("string")
+def _unescape(s: pd.Series) -> pd.Series:
+    return s.map(lambda v: html.unescape(v) if isinstance(v, str) else None)
+
+
+def decode_entities(c: Column | str) -> Column:
+    """Decode HTML character references once; values without '&' bypass Python."""
+    c = F.col(c) if isinstance(c, str) else c
+    has_amp = c.contains("&")
+    return F.when(has_amp, _unescape(F.when(has_amp, c))).otherwise(c)
