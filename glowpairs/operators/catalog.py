@@ -137,3 +137,29 @@ d as (
 select product_id, product_title, price_raw, store, categories_raw, price_num, budget_tier
 from d where rn = 1
 """
+
+PARSE_PRICES_SQL = f"""
+select product_id, price_raw, {PRICE_SQL} as price_num from ({SELECT_CATALOG_SQL})
+"""
+
+ASSIGN_BUDGET_TIER_SQL = f"""
+select product_id, price_num, {TIER_SQL} as budget_tier from ({PARSE_PRICES_SQL})
+"""
+
+FILTER_DOMAIN_SQL = f"""
+with s as ({SELECT_CATALOG_SQL}),
+p as (select *, {PRICE_SQL} as price_num from s),
+t as (select *, {TIER_SQL} as budget_tier from p)
+select product_id, product_title, price_raw, store, categories_raw, price_num, budget_tier
+from t where {_KW_SQL.replace('coalesce(title,', 'coalesce(product_title,').replace(
+    'coalesce(categories,', 'coalesce(categories_raw,')}
+"""
+
+DEDUP_CATALOG_SQL = CLEAN_CATALOG_SQL
+
+JOIN_CATALOG_SQL_TEMPLATE = """
+with r as ({reviews}), c as ({catalog})
+select r.product_id, r.clean_text, r.rating, r.helpful_vote, r.verified_purchase,
+       c.product_title, c.price_raw, c.price_num, c.budget_tier, c.store
+from r join c on r.product_id = c.product_id
+"""

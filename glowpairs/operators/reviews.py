@@ -154,3 +154,42 @@ select product_id, clean_text, word_count, coalesce(rating, 3.0)::float as ratin
        as verified_purchase, user_id, "timestamp"
 from d where rn = 1
 """
+
+RESOLVE_PRODUCT_ID_SQL = """
+select *, case when parent_asin is not null and parent_asin <> '' then parent_asin else asin end
+       as product_id
+from reviews
+"""
+
+CLEAN_REVIEW_TEXT_SQL = f"""
+select text, {CLEAN_TEXT_SQL} as clean_text, asin, parent_asin, user_id from reviews
+"""
+
+DROP_UNUSABLE_REVIEWS_SQL = f"""
+with r as (
+  select case when parent_asin is not null and parent_asin <> '' then parent_asin else asin end
+           as product_id, {CLEAN_TEXT_SQL} as clean_text, rating, helpful_vote,
+         verified_purchase, user_id
+  from reviews
+)
+select * from r where clean_text is not null and product_id is not null and product_id <> ''
+"""
+
+FILTER_MIN_WORDS_SQL = f"""
+select product_id, clean_text, word_count from ({USABLE_REVIEWS_SQL})
+"""
+
+DEDUP_REVIEWS_SQL = f"""
+select product_id, clean_text, word_count, rating, helpful_vote, verified_purchase, user_id
+from (select *, row_number() over (
+      partition by product_id, clean_text
+      order by helpful_vote desc nulls last, rating desc nulls last,
+               verified_purchase desc nulls last, user_id desc nulls last,
+               "timestamp" desc nulls last) as rn
+  from ({USABLE_REVIEWS_SQL}))
+where rn = 1
+"""
+
+FILL_REVIEW_DEFAULTS_SQL = f"""
+select product_id, clean_text, rating, helpful_vote, verified_purchase from ({CLEAN_REVIEWS_SQL})
+"""
