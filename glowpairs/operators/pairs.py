@@ -74,31 +74,49 @@ def truncate_quotes(df: DataFrame, col: str = "clean_text",
     return df.withColumns({f"q{n}": truncate_words(F.col(col), n) for n in lengths})
 
 
-def _slots(cfg: BuildConfig) -> dict[str, Column]:
-    """Slot columns of the templates, with band-dependent reason, caution and verdict."""
+def _slot_columns(ctx: DataFrame, cfg: BuildConfig) -> DataFrame:
+    """Materialize the slot values as columns once, so each template refers to them by name
+    instead of repeating their expressions (which keeps the generated code small)."""
     band = F.col("band")
-    slots: dict[str, Column] = {
+    base = {
         "title": F.col("short_title"), "skin": F.col("skin_label"), "problem": F.col("problem"),
         "rating": F.col("rating_text"), "count": F.col("review_count").cast("string"),
         "verified_pct": F.col("verified_pct").cast("string"),
         "pos_pct": F.col("pos_pct_rounded").cast("string"),
-        "price": F.col("price_shown"),
-        "pos": F.col("top_pos"), "neg": F.col("top_neg"),
+        "price": F.col("price_shown"), "pos": F.col("top_pos"), "neg": F.col("top_neg"),
     }
+    quotes = {}
     for n in QUOTE_LENGTHS:
-        slots[f"pos{n}"] = F.when(F.col("top_pos").isNotNull(), truncate_words(F.col("top_pos"), n))
-        slots[f"neg{n}"] = F.when(F.col("top_neg").isNotNull(), truncate_words(F.col("top_neg"), n))
+        quotes[f"pos{n}"] = F.when(F.col("top_pos").isNotNull(), truncate_words(F.col("top_pos"), n))
+        quotes[f"neg{n}"] = F.when(F.col("top_neg").isNotNull(), truncate_words(F.col("top_neg"), n))
     reason = caution = verdict = None
     for name, r, c, v in cfg.templates.bands:
-        rr, cc = tpl.fill(r, slots), tpl.fill(c, slots)
+        rr, cc = tpl.fill(r, base), tpl.fill(c, base)
         if reason is None:
             reason, caution, verdict = (F.when(band == name, rr), F.when(band == name, cc),
                                         F.when(band == name, F.lit(v)))
         else:
             reason, caution, verdict = (reason.when(band == name, rr), caution.when(band == name, cc),
                                         verdict.when(band == name, F.lit(v)))
-    slots.update(reason=reason, caution=caution, verdict=verdict,
-                 Reason=capitalize(reason), Caution=capitalize(caution))
+    cols = {f"__s_{k}": v for k, v in quotes.items()}
+    cols.update({"__s_reason": reason, "__s_caution": caution, "__s_verdict": verdict})
+    ctx = ctx.withColumns(cols)
+    return ctx.withColumns({"__s_Reason": capitalize(F.col("__s_reason")),
+                            "__s_Caution": capitalize(F.col("__s_caution"))})
+
+
+def _slots(cfg: BuildConfig) -> dict[str, Column]:
+    """Slot name -> column of a frame prepared by `_slot_columns`."""
+    slots: dict[str, Column] = {
+        "title": F.col("short_title"), "skin": F.col("skin_label"), "problem": F.col("problem"),
+        "rating": F.col("rating_text"), "count": F.col("review_count").cast("string"),
+        "verified_pct": F.col("verified_pct").cast("string"),
+        "pos_pct": F.col("pos_pct_rounded").cast("string"),
+        "price": F.col("price_shown"), "pos": F.col("top_pos"), "neg": F.col("top_neg"),
+    }
+    for k in [f"{p}{n}" for n in QUOTE_LENGTHS for p in ("pos", "neg")] + [
+            "reason", "caution", "verdict", "Reason", "Caution"]:
+        slots[k] = F.col(f"__s_{k}")
     return slots
 
 
@@ -136,7 +154,8 @@ def pair_structs(ctx: DataFrame, cfg: BuildConfig = DEFAULT) -> dict[str, Column
 
 
 def prepared_context(profiles: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
-    return pick_templates(classify_sentiment(product_context(profiles, cfg)), cfg)
+    ctx = pick_templates(classify_sentiment(product_context(profiles, cfg)), cfg)
+    return _slot_columns(ctx, cfg)
 
 
 def _one_type(profiles: DataFrame, key: str, cfg: BuildConfig) -> DataFrame:

@@ -95,20 +95,30 @@ CLEAN_COLUMNS = ("product_id", "clean_text", "word_count", "rating", "helpful_vo
                  "verified_purchase", "user_id", "timestamp")
 
 
-def usable_reviews(raw: DataFrame, min_words: int = 20,
-                   extra: tuple[str, ...] = ()) -> DataFrame:
-    """Reviews with a product id and at least `min_words` words of clean text, not deduplicated."""
-    df = spread(resolve_product_id(raw).select(
+def _no_tap(df: DataFrame, _stage: str) -> DataFrame:
+    return df
+
+
+def usable_reviews(raw: DataFrame, min_words: int = 20, extra: tuple[str, ...] = (),
+                   tap=_no_tap) -> DataFrame:
+    """Reviews with a product id and at least `min_words` words of clean text, not
+    deduplicated. `tap(df, stage)` may attach metrics (`DataFrame.observe`) to the rows
+    loaded, with text and id, and long enough."""
+    df = tap(raw, "reviews_loaded")
+    df = spread(resolve_product_id(df).select(
         "product_id", "text", "rating", "helpful_vote", "verified_purchase", "user_id",
         "timestamp", *extra))
-    df = drop_unusable_reviews(clean_review_text(df).drop("text"))
-    return filter_min_words(df, min_words, normalized=True).select(*CLEAN_COLUMNS, *extra)
+    df = tap(drop_unusable_reviews(clean_review_text(df).drop("text")), "reviews_with_text_and_id")
+    df = filter_min_words(df, min_words, normalized=True).select(*CLEAN_COLUMNS, *extra)
+    return tap(df, "reviews_min_words")
 
 
-def clean_reviews(raw: DataFrame, min_words: int = 20, default_rating: float = 3.0) -> DataFrame:
+def clean_reviews(raw: DataFrame, min_words: int = 20, default_rating: float = 3.0,
+                  tap=_no_tap) -> DataFrame:
     """The whole review cleaning chain, narrowed to the columns the build uses before the
     dedup shuffle."""
-    return fill_review_defaults(dedup_reviews(usable_reviews(raw, min_words)), default_rating)
+    return fill_review_defaults(dedup_reviews(usable_reviews(raw, min_words, tap=tap)),
+                                default_rating)
 
 
 # DuckDB SQL for the cleaned reviews, used as an independent check of `clean_reviews`.

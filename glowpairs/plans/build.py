@@ -15,10 +15,13 @@ commit, so a finished run leaves exactly one copy of every pair.
 from __future__ import annotations
 
 import hashlib
+import json
 import logging
+import time
+import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, SPLITS, BuildConfig
@@ -37,9 +40,33 @@ from . import storage
 log = logging.getLogger(__name__)
 
 
-def prepare_reviews(raw: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
+class Taps:
+    """Row counts observed while a stage's rows flow past (`DataFrame.observe`), so that
+    the funnel needs no extra pass over the data."""
+
+    def __init__(self):
+        self._obs: dict[str, Observation] = {}
+
+    def __call__(self, df: DataFrame, stage: str, exprs=None) -> DataFrame:
+        obs = Observation(f"{stage}-{uuid.uuid4().hex[:8]}")
+        self._obs[stage] = obs
+        exprs = exprs or [F.count(F.lit(1)).alias(stage)]
+        return df.observe(obs, *exprs)
+
+    def values(self) -> dict[str, int]:
+        out: dict[str, int] = {}
+        for obs in self._obs.values():
+            out.update({k: (int(v) if v is not None else 0) for k, v in obs.get.items()})
+        return out
+
+
+def _no_tap(df: DataFrame, _stage: str, exprs=None) -> DataFrame:
+    return df
+
+
+def prepare_reviews(raw: DataFrame, cfg: BuildConfig = DEFAULT, tap=_no_tap) -> DataFrame:
     capped = rev.cap_reviews(raw, cfg.review_cap)
-    return rev.clean_reviews(capped, cfg.min_review_words, cfg.default_rating)
+    return rev.clean_reviews(capped, cfg.min_review_words, cfg.default_rating, tap=tap)
 
 
 def prepare_catalog(raw: DataFrame | None, cfg: BuildConfig = DEFAULT) -> DataFrame | None:
@@ -49,14 +76,16 @@ def prepare_catalog(raw: DataFrame | None, cfg: BuildConfig = DEFAULT) -> DataFr
 
 
 def profiles_from_clean(clean: DataFrame, catalog: DataFrame | None,
-                        cfg: BuildConfig = DEFAULT) -> DataFrame:
+                        cfg: BuildConfig = DEFAULT, tap=_no_tap) -> DataFrame:
     """Per-product profile with top quotes, for products with enough joined reviews."""
     tagged = tag_reviews(clean.select("product_id", "clean_text", "word_count", "rating",
                                       "helpful_vote", "verified_purchase"),
                          cfg.skin_lexicon, cfg.concern_lexicon)
     stats = product_stats(tagged, cfg.skin_lexicon, cfg.concern_lexicon,
                           cfg.quote_min_words, cfg.complaint_phrases)
-    joined = attach_listing(stats, catalog)
+    joined = tap(attach_listing(stats, catalog), "joined",
+                 [F.sum("review_count").alias("joined_reviews"),
+                  F.count(F.lit(1)).alias("joined_products")])
     return product_percentages(filter_min_reviews(joined, cfg.min_product_reviews))
 
 
@@ -89,19 +118,28 @@ class BuildRun:
 
 
 class _Stages:
-    """Stage tables under work/<fingerprint>/; a stage with a done marker is reused."""
+    """Stage tables under work/<fingerprint>/. A finished stage has a marker file holding
+    the row counts observed while it was written; a restarted run reuses it."""
 
     def __init__(self, spark: SparkSession, work: str, key: str):
         self.spark, self.base = spark, f"{work}/{key}"
+        self.metrics: dict[str, int] = {}
 
     def get(self, name: str, make) -> DataFrame:
         path, done = f"{self.base}/{name}", f"{self.base}/{name}.done"
         if storage.exists(self.spark, done):
             log.info("stage %s: reusing %s", name, path)
+            self.metrics.update(json.loads(self.spark.read.text(done).first()[0] or "{}"))
             return self.spark.read.parquet(path)
-        make().write.mode("overwrite").parquet(path)
-        storage.write_marker(self.spark, done)
-        return self.spark.read.parquet(path)
+        t0 = time.perf_counter()
+        taps = Taps()
+        make(taps).write.mode("overwrite").parquet(path)
+        table = self.spark.read.parquet(path)
+        metrics = {**taps.values(), name: table.count()}
+        storage.write_marker(self.spark, done, json.dumps(metrics))
+        self.metrics.update(metrics)
+        log.info("stage %s: %s rows in %.1fs", name, metrics[name], time.perf_counter() - t0)
+        return table
 
 
 def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: str,
@@ -122,16 +160,18 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
     if meta is None:
         log.warning("no catalog at %s: every product gets the placeholder listing", catalog_path)
 
-    clean = stages.get("clean_reviews", lambda: prepare_reviews(raw, cfg))
+    clean = stages.get("clean_reviews", lambda tap: prepare_reviews(raw, cfg, tap))
     if until == "clean_reviews":
         return None
-    catalog = None if meta is None else stages.get("clean_catalog", lambda: prepare_catalog(meta, cfg))
+    catalog = None
+    if meta is not None:
+        catalog = stages.get("clean_catalog", lambda tap: prepare_catalog(tap(meta, "catalog_loaded"), cfg))
     if until == "clean_catalog":
         return None
-    profiles = stages.get("profiles", lambda: profiles_from_clean(clean, catalog, cfg))
+    profiles = stages.get("profiles", lambda tap: profiles_from_clean(clean, catalog, cfg, tap))
     if until == "profiles":
         return None
-    pairs = stages.get("pairs", lambda: pairs_from_profiles(profiles, cfg))
+    pairs = stages.get("pairs", lambda tap: pairs_from_profiles(profiles, cfg))
     if until == "pairs":
         return None
 
@@ -140,15 +180,28 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
     preview = f"{out}/preview"
     sinks.write_preview(final.where(F.col("split") == "train"), preview, cfg.preview_rows)
 
-    funnel = funnel_from_stages(raw, meta, clean, catalog, profiles, final, cfg)
+    m = stages.metrics
+    counts = {
+        "reviews_loaded": m.get("reviews_loaded"),
+        "reviews_with_text_and_id": m.get("reviews_with_text_and_id"),
+        "reviews_min_words": m.get("reviews_min_words"),
+        "reviews_deduplicated": m.get("clean_reviews"),
+        "catalog_loaded": m.get("catalog_loaded"),
+        "catalog_clean": m.get("clean_catalog"),
+        "joined_reviews": m.get("joined_reviews"),
+        "joined_products": m.get("joined_products"),
+        "profiles": m.get("profiles"),
+        "pairs": m.get("pairs"),
+    }
+    funnel = _funnel_frame(spark, counts)
     reports = {
         "pair_type_counts": pair_type_counts(final),
         "top_skin_types": top_skin_types(final),
         "budget_counts": budget_counts(final),
         "split_sizes": split_sizes(final),
     }
-    for row in funnel.collect():
-        log.info("%2d %-26s %s", row["step"], row["stage"], row["rows"])
+    for i, name in enumerate(FUNNEL_STAGES, start=1):
+        log.info("%2d %-26s %s", i, name, counts[name])
     return BuildRun(final, funnel, reports, out, preview)
 
 
@@ -168,53 +221,30 @@ def _funnel_frame(spark: SparkSession, counts: dict[str, int | None]) -> DataFra
     return spark.createDataFrame(rows, "step int, stage string, rows bigint, removed bigint")
 
 
-def review_counts(raw: DataFrame, cfg: BuildConfig = DEFAULT) -> dict[str, int]:
-    """Loaded, usable and long-enough review rows, in one scan."""
-    df = rev.resolve_product_id(raw).select(
-        "product_id", rev.clean_text_expr(F.col("text")).alias("clean_text"))
-    usable = (F.col("clean_text").isNotNull() & F.col("product_id").isNotNull()
-              & (F.col("product_id") != ""))
-    wc = F.size(F.split(F.col("clean_text"), " "))
-    r = df.agg(F.count(F.lit(1)).alias("a"), F.count_if(usable).alias("b"),
-               F.count_if(usable & (wc >= cfg.min_review_words)).alias("c")).first()
-    return {"reviews_loaded": r["a"], "reviews_with_text_and_id": r["b"], "reviews_min_words": r["c"]}
-
-
-def funnel_from_stages(raw, meta, clean, catalog, profiles, pairs, cfg=DEFAULT) -> DataFrame:
-    """Stage counts from materialized stage tables (cheap) and one scan of the raw inputs."""
-    spark = clean.sparkSession
-    counts = review_counts(raw, cfg)
-    counts["reviews_deduplicated"] = clean.count()
-    if meta is not None:
-        counts["catalog_loaded"] = meta.count()
-        counts["catalog_clean"] = catalog.count()
-        per = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).join(
-            catalog.select("product_id"), "product_id")
-    else:
-        per = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    j = per.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("products")).first()
-    counts["joined_reviews"] = j["rows"] or 0
-    counts["joined_products"] = j["products"]
-    counts["profiles"] = profiles.count()
-    counts["pairs"] = pairs.count()
-    return _funnel_frame(spark, counts)
-
-
 def stage_funnel(reviews: DataFrame, catalog: DataFrame | None, cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """Rows kept at each stage of the build; intermediate tables are cached only while
-    the counts are taken."""
-    clean = prepare_reviews(reviews, cfg).persist()
-    cleaned_catalog = prepare_catalog(catalog, cfg)
-    if cleaned_catalog is not None:
-        cleaned_catalog = cleaned_catalog.persist()
-    profiles = profiles_from_clean(clean, cleaned_catalog, cfg).persist()
+    """Rows kept at each stage of the build. Counts are observed while the stages are
+    computed once; intermediate tables are cached only while the counts are taken."""
+    spark = reviews.sparkSession
+    taps = Taps()
+    clean = prepare_reviews(reviews, cfg, taps).persist()
+    cleaned_catalog = None
     try:
-        pairs = generate_pairs(profiles, cfg)
-        return funnel_from_stages(reviews, catalog, clean, cleaned_catalog, profiles, pairs, cfg)
+        counts = {"reviews_deduplicated": clean.count()}
+        if catalog is not None:
+            cleaned_catalog = prepare_catalog(taps(catalog, "catalog_loaded"), cfg).persist()
+            counts["catalog_clean"] = cleaned_catalog.count()
+        profiles = profiles_from_clean(clean, cleaned_catalog, cfg, taps).persist()
+        try:
+            counts["profiles"] = profiles.count()
+            counts["pairs"] = generate_pairs(profiles, cfg).count()
+        finally:
+            profiles.unpersist()
+        counts.update(taps.values())
     finally:
-        for df in (clean, cleaned_catalog, profiles):
-            if df is not None:
-                df.unpersist()
+        clean.unpersist()
+        if cleaned_catalog is not None:
+            cleaned_catalog.unpersist()
+    return _funnel_frame(spark, counts)
 
 
 def upsert_product_pairs(spark: SparkSession, history: DataFrame, batch: DataFrame,
