@@ -101,8 +101,9 @@ def _slot_columns(ctx: DataFrame, cfg: BuildConfig) -> DataFrame:
     cols = {f"__s_{k}": v for k, v in quotes.items()}
     cols.update({"__s_reason": reason, "__s_caution": caution, "__s_verdict": verdict})
     ctx = ctx.withColumns(cols)
-    return ctx.withColumns({"__s_Reason": capitalize(F.col("__s_reason")),
-                            "__s_Caution": capitalize(F.col("__s_caution"))})
+    # column names are case-insensitive, so the capitalized forms get their own names
+    return ctx.withColumns({"__s_cap_reason": capitalize(F.col("__s_reason")),
+                            "__s_cap_caution": capitalize(F.col("__s_caution"))})
 
 
 def _slots(cfg: BuildConfig) -> dict[str, Column]:
@@ -115,8 +116,9 @@ def _slots(cfg: BuildConfig) -> dict[str, Column]:
         "price": F.col("price_shown"), "pos": F.col("top_pos"), "neg": F.col("top_neg"),
     }
     for k in [f"{p}{n}" for n in QUOTE_LENGTHS for p in ("pos", "neg")] + [
-            "reason", "caution", "verdict", "Reason", "Caution"]:
+            "reason", "caution", "verdict"]:
         slots[k] = F.col(f"__s_{k}")
+    slots["Reason"], slots["Caution"] = F.col("__s_cap_reason"), F.col("__s_cap_caution")
     return slots
 
 
