@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..config import COMPLAINT_PHRASES, CONCERN_LEXICON, SKIN_LEXICON
 from ..functions.text import contains_any, word_count
+from .tagging import LOWER
 
 COUNT_COLUMNS = ("avg_rating", "review_count", "verified_count", "pos_count", "neg_count")
 PROFILE_COLUMNS = ("product_id", "title", "price_raw", "budget_tier", *COUNT_COLUMNS)
@@ -63,7 +64,8 @@ def quote_aggs(df: DataFrame, min_words: int = 10, blocklist=COMPLAINT_PHRASES)
     """Top positive quote (unblocked before blocked, then most votes, then text) and top
     negative quote (most votes, then text), as `min` of a struct."""
     wc = _wc(df)
-    blocked = contains_any(F.lower(F.col("clean_text")), blocklist)
+    low = F.col(LOWER) if LOWER in df.columns else F.lower(F.col("clean_text"))
+    blocked = contains_any(low, blocklist)
     pos = F.when(positive() & (wc >= min_words),
                  F.struct(blocked.alias("blocked"), (-F.col("helpful_vote")).alias("nv"),
                           F.col("clean_text").alias("t")))
@@ -166,7 +168,8 @@ def select_clean_positives(tagged: DataFrame, blocklist=COMPLAINT_PHRASES, k: in
                            min_words: int = 10) -> DataFrame:
     """Top k positive quotes, taken only from unblocked ones when any exist."""
     wc = _wc(tagged)
-    blocked = contains_any(F.lower(F.col("clean_text")), blocklist)
+    low = F.col(LOWER) if LOWER in tagged.columns else F.lower(F.col("clean_text"))
+    blocked = contains_any(low, blocklist)
     cands = (tagged.where(positive() & (wc >= min_words))
              .select("product_id", "helpful_vote", blocked.alias("blocked"), "clean_text"))
     # top k per (product, blocked): at most 2k rows per product survive this step

@@ -1,4 +1,9 @@
-"""Lexicon tagging of clean review text by lower-cased substring match (no word boundaries)."""
+"""Lexicon tagging of clean review text by lower-cased substring match (no word boundaries).
+
+The text is lower-cased once into a helper column that every phrase test reads, and the
+label list is assembled with `concat` of arrays, which stays in generated code (a lambda
+such as `array_compact` would make Spark interpret the whole expression row by row).
+"""
 
 from __future__ import annotations
 
@@ -8,18 +13,25 @@ from pyspark.sql import functions as F
 from ..config import CONCERN_LEXICON, SKIN_LEXICON
 from ..functions.text import contains_any
 
+LOWER = "__lower_text"
+
+
+def with_lowered(df: DataFrame, col: str = "clean_text") -> DataFrame:
+    """Add the lower-cased text once (reused by every phrase test)."""
+    return df if LOWER in df.columns else df.withColumn(LOWER, F.lower(F.col(col)))
+
 
-def skin_types_expr(text: Column, lexicon=SKIN_LEXICON) -> Column:
-    """Every label with a matching phrase, once each, in lexicon order; null if none."""
-    low = F.lower(text)
-    labels = F.array_compact(F.array(*[F.when(contains_any(low, phrases), F.lit(label))
-                                       for label, phrases in lexicon]))
+def skin_types_expr(low: Column, lexicon=SKIN_LEXICON) -> Column:
+    """Every label with a matching phrase in the lower-cased text, once each, in lexicon
+    order; null if none."""
+    empty = F.array().cast("array<string>")
+    labels = F.concat(*[F.when(contains_any(low, phrases), F.array(F.lit(label))).otherwise(empty)
+                        for label, phrases in lexicon])
     return F.when(F.size(labels) > 0, labels)
 
 
-def concern_expr(text: Column, lexicon=CONCERN_LEXICON) -> Column:
-    """The first label in lexicon order with a matching phrase; null if none."""
-    low = F.lower(text)
+def concern_expr(low: Column, lexicon=CONCERN_LEXICON) -> Column:
+    """The first label in lexicon order with a phrase in the lower-cased text; null if none."""
     expr = None
     for label, phrases in lexicon:
         cond = contains_any(low, phrases)
@@ -28,12 +40,16 @@ def concern_expr(text: Column, lexicon=CONCERN_LEXICON) -> Column:
 
 
 def tag_skin_types(df: DataFrame, lexicon=SKIN_LEXICON, col: str = "clean_text") -> DataFrame:
-    return df.withColumn("skin_types", skin_types_expr(F.col(col), lexicon))
+    df = with_lowered(df, col)
+    return df.withColumn("skin_types", skin_types_expr(F.col(LOWER), lexicon))
 
 
 def tag_concern(df: DataFrame, lexicon=CONCERN_LEXICON, col: str = "clean_text") -> DataFrame:
-    return df.withColumn("concern", concern_expr(F.col(col), lexicon))
+    df = with_lowered(df, col)
+    return df.withColumn("concern", concern_expr(F.col(LOWER), lexicon))
 
 
 def tag_reviews(df: DataFrame, skin=SKIN_LEXICON, concern=CONCERN_LEXICON) -> DataFrame:
+    """Add skin_types and concern; the lower-cased helper column stays for later phrase
+    tests (complaint phrases) and is dropped by the caller's projection."""
     return tag_concern(tag_skin_types(df, skin), concern)

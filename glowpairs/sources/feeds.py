@@ -101,19 +101,21 @@ def judge_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
     parsed = is_one_object(line)
     obj = F.try_variant_get(v, "$[0]", "variant")
     typed = F.from_json(line, schema)
+    empty = F.array().cast("array<string>")
     bad = []
     for f in schema.fields:
         raw = F.try_variant_get(obj, f"$.{f.name}", "variant")
         present = raw.isNotNull() & ~F.is_variant_null(raw)
         raw_type = F.schema_of_variant(raw)
-        bad.append(F.when(present & ~_fits(f, raw_type, typed.getField(f.name)), F.lit(f.name)))
+        unfit = present & ~_fits(f, raw_type, typed.getField(f.name))
+        bad.append(F.when(unfit, F.array(F.lit(f.name))).otherwise(empty))
     names = F.array(*[F.lit(f.name) for f in schema.fields])
-    keys = F.coalesce(F.json_object_keys(line), F.array().cast("array<string>"))
-    unknown = F.filter(keys, lambda k: ~F.array_contains(names, k))
-    empty = F.array().cast("array<string>")
+    keys = F.coalesce(F.json_object_keys(line), empty)
+    # array_except keeps the line order of the keys (a repeated key is listed once)
+    unknown = F.array_except(keys, names)
     return (lines
             .withColumn("parsed", parsed)
-            .withColumn("bad_fields", F.when(parsed, F.array_compact(F.array(*bad))).otherwise(empty))
+            .withColumn("bad_fields", F.when(parsed, F.concat(*bad)).otherwise(empty))
             .withColumn("unknown_fields", F.when(parsed, unknown).otherwise(empty))
             .withColumn("ok", F.col("parsed") & (F.size("bad_fields") == 0)))
 
