@@ -6,7 +6,8 @@ tests compare the two. Constants live beside the operators they restate.
 
 from __future__ import annotations
 
-from .config import CONCERN_LEXICON, SKIN_LEXICON, TRAINING_SYSTEM_PROMPT, PAIR_SYSTEM_PROMPT
+from .config import (COMPLAINT_PHRASES, CONCERN_LEXICON, DEFAULT, PAIR_SYSTEM_PROMPT, SKIN_LEXICON,
+                     TRAINING_SYSTEM_PROMPT)
 from .operators import catalog as cat
 from .operators import reviews as rev
 
@@ -234,6 +235,161 @@ order by rank limit 6
 """
 
 
+# -- quotes, answer context, bands, variants -------------------------------------------
+
+def _words(x: str) -> str:
+    """Words of collapsed clean text (single spaces between words)."""
+    return f"string_split({x}, ' ')"
+
+
+RANK_QUOTES_SQL = f"""
+with c as (
+  select product_id,
+         case when rating >= 4 then 'positive' when rating <= 2 then 'negative' end as polarity,
+         helpful_vote, clean_text
+  from ({JOIN_CATALOG_SQL}) where len({_words('clean_text')}) >= 10
+), r as (
+  select *, row_number() over (partition by product_id, polarity
+                               order by helpful_vote desc, clean_text) as rank
+  from c where polarity is not null
+)
+select product_id, polarity, rank::int as rank, helpful_vote, clean_text from r where rank <= 3
+"""
+
+SELECT_CLEAN_POSITIVES_SQL = f"""
+with c as (
+  select product_id, helpful_vote, {_contains_any('lower(clean_text)', COMPLAINT_PHRASES)} as blocked,
+         clean_text
+  from ({JOIN_CATALOG_SQL}) where rating >= 4 and len({_words('clean_text')}) >= 10
+), k as (
+  select *, bool_and(blocked) over (partition by product_id) as all_blocked from c
+), r as (
+  select *, row_number() over (partition by product_id order by helpful_vote desc, clean_text) as rank
+  from k where blocked = all_blocked
+)
+select product_id, rank::int as rank, helpful_vote, blocked, clean_text from r where rank <= 3
+"""
+
+
+def _strip_ws(x: str) -> str:
+    return f"regexp_replace({x}, '^{rev.WS_RE2}+|{rev.WS_RE2}+$', '', 'g')"
+
+
+PRODUCT_CONTEXT_SQL = f"""
+with p as ({PRODUCT_PROFILES_SQL}),
+pos as (select product_id, clean_text from ({SELECT_CLEAN_POSITIVES_SQL}) where rank = 1),
+neg as (select product_id, clean_text from ({RANK_QUOTES_SQL})
+        where polarity = 'negative' and rank = 1)
+select p.product_id, substring({_strip_ws('p.title')}, 1, {DEFAULT.title_chars}) as short_title,
+       printf('%.1f', case when p.avg_rating is null or p.avg_rating = 0 then {DEFAULT.default_rating}
+                           else p.avg_rating end)::double as rating,
+       case when p.price_raw is not null and {_strip_ws('p.price_raw')} not in ('', 'None', 'nan')
+            then p.price_raw end as price_shown,
+       coalesce(replace(p.skin_type, '_', ' ') || ' skin', 'all skin') as skin_label,
+       coalesce(replace(p.concern, '_', ' '), 'general skincare') as problem,
+       pos.clean_text as top_pos, neg.clean_text as top_neg
+from p left join pos on p.product_id = pos.product_id left join neg on p.product_id = neg.product_id
+where p.product_id is not null and p.product_id <> '' and p.title is not null and p.title <> ''
+"""
+
+CLASSIFY_SENTIMENT_SQL = f"""
+select product_id, rating,
+       case when rating >= 4.0 then 'positive' when rating >= 3.0 then 'mixed' else 'negative' end
+       as band
+from ({PRODUCT_CONTEXT_SQL})
+"""
+
+
+def _variant(salt: str, n: int) -> str:
+    # the MD5 digest as an unsigned 128-bit big-endian number, modulo the variant count
+    return f"((('0x' || md5(product_id || '{salt}'))::uhugeint) % {n})::int"
+
+
+_T = DEFAULT.templates
+PICK_TEMPLATES_SQL = f"""
+select product_id, {_variant(DEFAULT.rec_salt, len(_T.rec_questions))} as rec_variant,
+       {_variant(DEFAULT.sum_salt, len(_T.sum_questions))} as sum_variant,
+       {_variant(DEFAULT.spec_salt, len(_T.spec_questions))} as spec_variant
+from ({PRODUCT_CONTEXT_SQL})
+"""
+
+
+def _cut(n: int) -> str:
+    w = _words("clean_text")
+    return (f"case when clean_text is null then '' else array_to_string({w}[1:{n}], ' ') || "
+            f"case when len({w}) > {n} then '...' else '' end end")
+
+
+TRUNCATE_QUOTES_SQL = f"""
+select product_id, clean_text, {_cut(30)} as q30, {_cut(35)} as q35, {_cut(40)} as q40
+from ({rev.CLEAN_REVIEWS_SQL})
+"""
+
+# pairs per product: a recommendation and a specific answer always, a summary with a quote
+PAIR_COUNT_SQL = f"""
+select sum(case when top_pos is not null or top_neg is not null then 3 else 2 end)::bigint
+       as pairs
+from ({PRODUCT_CONTEXT_SQL})
+"""
+
+# -- histograms and the funnel ----------------------------------------------------------
+
+def histogram_sql(source: str, value: str, bins: int, extra: str = "") -> str:
+    """Equal-width bins from min to max (widened by 0.5 when equal), last bin closed; one
+    row per bin, empty bins included; no rows without values. `extra` is a select list
+    of aggregates over the source rows, repeated on every bin."""
+    # the extra aggregates make one row, joined to every bin
+    extra_cte = f",\nx as (select 1 as dummy {extra} from ({source}))" if extra else ""
+    extra_cols, extra_from = (", x.* exclude (dummy)", ", x") if extra else ("", "")
+    return f"""
+with v as (select ({value})::double as v from ({source}) where ({value}) is not null),
+s as (select min(v) as lo0, max(v) as hi0, count(*) as n from v),
+r as (select case when lo0 = hi0 then lo0 - 0.5 else lo0 end as lo,
+             case when lo0 = hi0 then hi0 + 0.5 else hi0 end as hi from s where n > 0),
+e as (select i, case when i < {bins} then lo + i * ((hi - lo) / {bins}) else hi end as edge
+      from r, range(0, {bins} + 1) t(i)),
+inner_edges as (select list(edge order by i) as es from e where i between 1 and {bins - 1}),
+b as (select len(list_filter(es, lambda x: x <= v)) as bin from v, inner_edges),
+c as (select bin, count(*) as cnt from b group by bin){extra_cte}
+select e0.i::int as bin, e0.edge as lo, e1.edge as hi, coalesce(c.cnt, 0)::bigint as count
+       {extra_cols}
+from e e0 join e e1 on e1.i = e0.i + 1 left join c on c.bin = e0.i{extra_from}
+"""
+
+
+RATING_HISTOGRAM_SQL = histogram_sql(PRODUCT_PROFILES_SQL, "avg_rating", 40,
+                                     ", avg(avg_rating)::double as mean_rating")
+REVIEW_COUNT_HISTOGRAM_SQL = histogram_sql(PRODUCT_PROFILES_SQL, "least(review_count, 100)", 40)
+VERIFIED_HISTOGRAM_SQL = histogram_sql(PRODUCT_PROFILES_SQL, "verified_pct", 30)
+OUTPUT_LENGTH_HISTOGRAM_SQL = histogram_sql(
+    "select * from qa_pairs where output is not null", "least(len(string_split(output, ' ')), 300)",
+    40, ", median(len(string_split(output, ' ')))::double as median_words")
+
+STAGE_FUNNEL_SQL = f"""
+with c as (
+  select (select count(*) from reviews) as c1,
+         (select count(*) from ({rev.DROP_UNUSABLE_REVIEWS_SQL})) as c2,
+         (select count(*) from ({rev.FILTER_MIN_WORDS_SQL})) as c3,
+         (select count(*) from ({rev.CLEAN_REVIEWS_SQL})) as c4,
+         (select count(*) from product_meta) as c5,
+         (select count(*) from ({cat.CLEAN_CATALOG_SQL})) as c6,
+         (select count(*) from ({JOIN_CATALOG_SQL})) as c7,
+         (select count(distinct product_id) from ({JOIN_CATALOG_SQL})) as c8,
+         (select count(*) from ({FILTER_MIN_REVIEWS_SQL})) as c9,
+         (select coalesce(pairs, 0) from ({PAIR_COUNT_SQL})) as c10
+)
+select 1 as step, 'reviews_loaded' as stage, c1::bigint as rows, null::bigint as removed from c
+union all select 2, 'reviews_with_text_and_id', c2, c1 - c2 from c
+union all select 3, 'reviews_min_words', c3, null from c
+union all select 4, 'reviews_deduplicated', c4, c3 - c4 from c
+union all select 5, 'catalog_loaded', c5, null from c
+union all select 6, 'catalog_clean', c6, null from c
+union all select 7, 'joined_reviews', c7, null from c
+union all select 8, 'joined_products', c8, null from c
+union all select 9, 'profiles', c9, null from c
+union all select 10, 'pairs', c10, null from c
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Name of a job in `plans.tables` -> DuckDB SQL that computes the same table."""
@@ -274,4 +430,15 @@ def oracle_queries() -> dict[str, str]:
         "split_sizes": SPLIT_SIZES_SQL,
         "validate_dataset": VALIDATE_DATASET_SQL,
         "top_skin_types": TOP_SKIN_TYPES_SQL,
+        "rank_quotes": RANK_QUOTES_SQL,
+        "select_clean_positives": SELECT_CLEAN_POSITIVES_SQL,
+        "product_context": PRODUCT_CONTEXT_SQL,
+        "classify_sentiment": CLASSIFY_SENTIMENT_SQL,
+        "pick_templates": PICK_TEMPLATES_SQL,
+        "truncate_quotes": TRUNCATE_QUOTES_SQL,
+        "rating_histogram": RATING_HISTOGRAM_SQL,
+        "review_count_histogram": REVIEW_COUNT_HISTOGRAM_SQL,
+        "verified_histogram": VERIFIED_HISTOGRAM_SQL,
+        "output_length_histogram": OUTPUT_LENGTH_HISTOGRAM_SQL,
+        "stage_funnel": STAGE_FUNNEL_SQL,
     }
