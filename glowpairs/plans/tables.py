@@ -26,6 +26,7 @@ from ..sources import feeds
 from ..sources import splits as sinks
 from . import build as bd
 from . import storage
+from . import training as ptr
 from .training import publish_preview_profile as _publish
 
 
@@ -293,6 +294,13 @@ def cap_training_set(spark: SparkSession, base: str) -> DataFrame:
     return tr.cap_training_set(train, DEFAULT.training_cap)
 
 
+def tokenize_training_set(spark: SparkSession, base: str) -> DataFrame:
+    tok = ptr.default_tokenizer_file()
+    if tok is None:
+        raise FileNotFoundError("no tokenizer file installed")
+    return ptr.tokenize_training_set(_qa(spark, base), tok)
+
+
 def format_inference_prompts(spark: SparkSession, base: str) -> DataFrame:
     return tr.format_inference_prompts(table(spark, base, "user_questions"))
 
@@ -380,3 +388,7 @@ def read_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def validate_review_feed(spark: SparkSession, base: str) -> DataFrame:
     return feeds.validate_feed_lines(table(spark, base, "feed_lines"))
+
+
+def quarantine_report(spark: SparkSession, base: str) -> DataFrame:
+    return feeds.quarantine_report(table(spark, base, "feed_lines"))

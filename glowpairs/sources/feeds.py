@@ -123,10 +123,53 @@ def judge_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
 FEED_SCHEMAS = {"reviews": REVIEW_SCHEMA, "meta": CATALOG_SCHEMA}
 
 
-def validate_feed_lines(feed_lines: DataFrame) -> DataFrame:
-    """Judge every line of both feeds against its own schema (reviews or meta)."""
+def _judge_feeds(feed_lines: DataFrame, *cols: str) -> DataFrame:
     parts = []
     for feed, schema in FEED_SCHEMAS.items():
-        parts.append(judge_lines(feed_lines.where(F.col("feed") == feed), schema)
-                     .select("line_id", "feed", "parsed", "ok", "bad_fields", "unknown_fields"))
+        parts.append(judge_lines(feed_lines.where(F.col("feed") == feed), schema).select(*cols))
     return parts[0].unionByName(parts[1])
+
+
+def validate_feed_lines(feed_lines: DataFrame) -> DataFrame:
+    """Judge every line of both feeds against its own schema (reviews or meta)."""
+    return _judge_feeds(feed_lines, "line_id", "feed", "parsed", "ok", "bad_fields",
+                        "unknown_fields")
+
+
+def quarantine_report(feed_lines: DataFrame, top: int = 3) -> DataFrame:
+    """Per feed file: lines read, blank lines (skipped, as a JSON Lines reader skips them),
+    good lines, quarantined lines (not blank and not good), the unparsable share of those,
+    lines with keys outside the schema, and the `top` fields most often unusable with
+    their line counts, most frequent first and then by name.
+
+    The counts are partial aggregates per file and the field counts are taken per (file,
+    field) before they are gathered, so a file holding most of the lines costs one small
+    buffer per task, and each file's list holds at most one entry per schema field.
+    """
+    judged = _judge_feeds(feed_lines, "feed", "file_name", "line", "parsed", "ok",
+                          "bad_fields", "unknown_fields")
+    blank = is_blank(F.col("line"))
+    counts = judged.groupBy("feed", "file_name").agg(
+        F.count(F.lit(1)).alias("lines_read"),
+        F.count_if(blank).alias("blank_lines"),
+        F.count_if(F.col("ok")).alias("lines_ok"),
+        F.count_if(~blank & ~F.col("ok")).alias("lines_quarantined"),
+        F.count_if(~blank & ~F.col("parsed")).alias("lines_unparsed"),
+        F.count_if(F.size("unknown_fields") > 0).alias("lines_with_unknown_keys"))
+    per_field = (judged.select("feed", "file_name", F.explode("bad_fields").alias("field"))
+                 .groupBy("feed", "file_name", "field").agg(F.count(F.lit(1)).alias("lines")))
+    # bounded by the number of schema fields per file
+    ranked = per_field.groupBy("feed", "file_name").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("lines")).alias("k"), "field", "lines")))
+        .alias("ranked"))
+    top_fields = ranked.select(
+        "feed", "file_name",
+        F.transform(F.slice("ranked", 1, top),
+                    lambda e: F.struct(e["field"].alias("field"), e["lines"].alias("lines")))
+        .alias("top_bad_fields"))
+    empty = F.array().cast("array<struct<field:string,lines:bigint>>")
+    return (counts.join(top_fields, ["feed", "file_name"], "left")
+            .withColumn("top_bad_fields", F.coalesce(F.col("top_bad_fields"), empty))
+            .select("feed", "file_name", "lines_read", "blank_lines", "lines_ok",
+                    "lines_quarantined", "lines_unparsed", "lines_with_unknown_keys",
+                    "top_bad_fields"))

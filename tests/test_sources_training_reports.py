@@ -50,6 +50,43 @@ def test_validate_lines(spark):
     assert out[4].ok and out[4].unknown_fields == ["extra_key", "Rating"]
 
 
+def test_quarantine_report_matches_line_judgments(spark):
+    # two made-up review files and one catalog file; the second review file repeats lines
+    rows = [(i, "reviews", "a.jsonl", i + 1, line) for i, line in enumerate(LINES)]
+    rows += [(100 + i, "reviews", "b.jsonl", i + 1, line)
+             for i, line in enumerate([LINES[1], LINES[1], '{"rating": "x"}', LINES[0]])]
+    rows += [(200, "meta", "m.jsonl", 1, '{"title": "t", "rating_number": "many"}'),
+             (201, "meta", "m.jsonl", 2, '{"title": "u"}')]
+    df = spark.createDataFrame(rows, "line_id long, feed string, file_name string, line_no long, "
+                                     "line string")
+    judged = {r.line_id: r for r in feeds.validate_feed_lines(df).collect()}
+    want = {}
+    for line_id, feed, name, _, line in rows:
+        j, blank = judged[line_id], line.strip() == ""
+        w = want.setdefault((feed, name), {"read": 0, "blank": 0, "ok": 0, "bad": 0, "unparsed": 0,
+                                           "unknown": 0, "fields": {}})
+        w["read"] += 1
+        w["blank"] += blank
+        w["ok"] += j.ok
+        w["bad"] += (not blank) and not j.ok
+        w["unparsed"] += (not blank) and not j.parsed
+        w["unknown"] += len(j.unknown_fields) > 0
+        for f in j.bad_fields:
+            w["fields"][f] = w["fields"].get(f, 0) + 1
+    got = {(r.feed, r.file_name): r for r in feeds.quarantine_report(df, top=3).collect()}
+    assert set(got) == set(want)
+    for key, w in want.items():
+        r = got[key]
+        assert (r.lines_read, r.blank_lines, r.lines_ok, r.lines_quarantined, r.lines_unparsed,
+                r.lines_with_unknown_keys) == (w["read"], w["blank"], w["ok"], w["bad"],
+                                               w["unparsed"], w["unknown"])
+        ranked = sorted(w["fields"].items(), key=lambda kv: (-kv[1], kv[0]))[:3]
+        assert [(e.field, e.lines) for e in r.top_bad_fields] == ranked
+        assert r.lines_read == r.blank_lines + r.lines_ok + r.lines_quarantined
+    assert [(e.field, e.lines) for e in got[("reviews", "b.jsonl")].top_bad_fields][0] == ("rating", 3)
+    assert got[("meta", "m.jsonl")].lines_quarantined == 1
+
+
 def test_catalog_reader_keeps_json_text(spark, tmp_path):
     path = tmp_path / "meta.jsonl"
     path.write_text(json.dumps({"parent_asin": "P", "price": 12.50, "categories": [],
@@ -126,6 +163,39 @@ def test_tokenize_examples(spark):
         assert r.input_ids == ids[:512] and r.n_tokens == len(ids) and r.truncated == (len(ids) > 512)
 
 
+def test_tokenize_training_set_matches_direct_encoding(spark):
+    path = default_tokenizer_file()
+    if path is None:
+        pytest.skip("no tokenizer file")
+    from tokenizers import Tokenizer
+
+    from glowpairs.config import DEFAULT, BuildConfig
+    from glowpairs.plans import training as ptr
+    tok = Tokenizer.from_file(path)
+    # made-up pairs: one too long for the token limit, non-ASCII, gated out, null, and val
+    long_answer = "This serum is gentle on dry skin. " * 120
+    rows = [("train", "Is it good for dry skin?", "", long_answer, "P1"),
+            ("train", "Is it good for oily skin?", "", "Caf\u00e9 cr\u00e8me \u2014 works well for me overall.", "P2"),
+            ("train", "short", "", "too short to pass the gate at all, sadly", "P3"),
+            ("train", "Is it good for all skin?", "", "None skin is what this says, and it leaks.", "P4"),
+            ("train", "Is it good for all skin?", "", None, "P5"),
+            ("val", "Is it good for acne skin?", "", "A validation answer long enough to pass.", "P6")]
+    pairs = spark.createDataFrame(rows, "split string, instruction string, input string, "
+                                        "output string, product_id string").withColumn(
+        "type", F.lit("specific_reasoned_qa"))
+    cfg = BuildConfig(training_cap=10)
+    got = {r.product_id: r for r in ptr.tokenize_training_set(pairs, path, cfg).collect()}
+    texts = {r.product_id: r.text for r in ptr.training_examples(pairs, cfg).collect()
+             if r.split == "train"}
+    assert set(got) == set(texts) == {"P1", "P2"}
+    for pid, text in texts.items():
+        ids = tok.encode(text, add_special_tokens=False).ids
+        r = got[pid]
+        assert r.input_ids == ids[:DEFAULT.max_tokens] and r.n_tokens == len(ids)
+        assert r.truncated == (len(ids) > DEFAULT.max_tokens)
+    assert got["P1"].truncated and not got["P2"].truncated
+
+
 def test_inference_prompt(spark):
     df = spark.createDataFrame([(1, " Is it ok? "), (2, None)], "question_id long, question string")
     rows = tr.format_inference_prompts(df).collect()
