@@ -142,6 +142,27 @@ class _Stages:
         return table
 
 
+def _write_stages(stages: _Stages, raw: DataFrame, meta: DataFrame | None, cfg: BuildConfig,
+                  until: str | None = None) -> DataFrame | None:
+    """Write (or reuse) clean_reviews, clean_catalog, profiles and pairs in order; the
+    pairs table, or None when `until` names an earlier stage."""
+    clean = stages.get("clean_reviews", lambda tap: prepare_reviews(raw, cfg, tap))
+    if until == "clean_reviews":
+        return None
+    catalog = None
+    if meta is not None:
+        catalog = stages.get("clean_catalog", lambda tap: prepare_catalog(tap(meta, "catalog_loaded"), cfg))
+    if until == "clean_catalog":
+        return None
+    profiles = stages.get("profiles", lambda tap: profiles_from_clean(clean, catalog, cfg, tap))
+    if until == "profiles":
+        return None
+    pairs = stages.get("pairs", lambda tap: pairs_from_profiles(profiles, cfg))
+    if until == "pairs":
+        return None
+    return pairs
+
+
 def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: str,
         work: str | None = None, cfg: BuildConfig = DEFAULT, fmt: str = "json",
         until: str | None = None) -> BuildRun | None:
@@ -160,19 +181,8 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
     if meta is None:
         log.warning("no catalog at %s: every product gets the placeholder listing", catalog_path)
 
-    clean = stages.get("clean_reviews", lambda tap: prepare_reviews(raw, cfg, tap))
-    if until == "clean_reviews":
-        return None
-    catalog = None
-    if meta is not None:
-        catalog = stages.get("clean_catalog", lambda tap: prepare_catalog(tap(meta, "catalog_loaded"), cfg))
-    if until == "clean_catalog":
-        return None
-    profiles = stages.get("profiles", lambda tap: profiles_from_clean(clean, catalog, cfg, tap))
-    if until == "profiles":
-        return None
-    pairs = stages.get("pairs", lambda tap: pairs_from_profiles(profiles, cfg))
-    if until == "pairs":
+    pairs = _write_stages(stages, raw, meta, cfg, until)
+    if pairs is None:
         return None
 
     sinks.write_splits(pairs, out)
@@ -180,19 +190,7 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
     preview = f"{out}/preview"
     sinks.write_preview(final.where(F.col("split") == "train"), preview, cfg.preview_rows)
 
-    m = stages.metrics
-    counts = {
-        "reviews_loaded": m.get("reviews_loaded"),
-        "reviews_with_text_and_id": m.get("reviews_with_text_and_id"),
-        "reviews_min_words": m.get("reviews_min_words"),
-        "reviews_deduplicated": m.get("clean_reviews"),
-        "catalog_loaded": m.get("catalog_loaded"),
-        "catalog_clean": m.get("clean_catalog"),
-        "joined_reviews": m.get("joined_reviews"),
-        "joined_products": m.get("joined_products"),
-        "profiles": m.get("profiles"),
-        "pairs": m.get("pairs"),
-    }
+    counts = _funnel_counts(stages.metrics)
     funnel = _funnel_frame(spark, counts)
     reports = {
         "pair_type_counts": pair_type_counts(final),
@@ -221,30 +219,32 @@ def _funnel_frame(spark: SparkSession, counts: dict[str, int | None]) -> DataFra
     return spark.createDataFrame(rows, "step int, stage string, rows bigint, removed bigint")
 
 
-def stage_funnel(reviews: DataFrame, catalog: DataFrame | None, cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """Rows kept at each stage of the build. Counts are observed while the stages are
-    computed once; intermediate tables are cached only while the counts are taken."""
+def _funnel_counts(m: dict[str, int]) -> dict[str, int | None]:
+    return {
+        "reviews_loaded": m.get("reviews_loaded"),
+        "reviews_with_text_and_id": m.get("reviews_with_text_and_id"),
+        "reviews_min_words": m.get("reviews_min_words"),
+        "reviews_deduplicated": m.get("clean_reviews"),
+        "catalog_loaded": m.get("catalog_loaded"),
+        "catalog_clean": m.get("clean_catalog"),
+        "joined_reviews": m.get("joined_reviews"),
+        "joined_products": m.get("joined_products"),
+        "profiles": m.get("profiles"),
+        "pairs": m.get("pairs"),
+    }
+
+
+def stage_funnel(reviews: DataFrame, catalog: DataFrame | None, cfg: BuildConfig = DEFAULT,
+                 work: str | None = None) -> DataFrame:
+    """Rows kept at each stage of the build. The stages are written once under `work`
+    (by default a new folder under the checkpoint root), exactly as `run` writes them, and
+    the counts are observed during those writes, so no stage is computed twice or held in
+    executor memory, and a lost executor costs only its own tasks."""
     spark = reviews.sparkSession
-    taps = Taps()
-    clean = prepare_reviews(reviews, cfg, taps).persist()
-    cleaned_catalog = None
-    try:
-        counts = {"reviews_deduplicated": clean.count()}
-        if catalog is not None:
-            cleaned_catalog = prepare_catalog(taps(catalog, "catalog_loaded"), cfg).persist()
-            counts["catalog_clean"] = cleaned_catalog.count()
-        profiles = profiles_from_clean(clean, cleaned_catalog, cfg, taps).persist()
-        try:
-            counts["profiles"] = profiles.count()
-            counts["pairs"] = generate_pairs(profiles, cfg).count()
-        finally:
-            profiles.unpersist()
-        counts.update(taps.values())
-    finally:
-        clean.unpersist()
-        if cleaned_catalog is not None:
-            cleaned_catalog.unpersist()
-    return _funnel_frame(spark, counts)
+    work = work or storage.scratch_path(spark, "funnel")
+    stages = _Stages(spark, work, uuid.uuid4().hex[:16])
+    _write_stages(stages, reviews, catalog, cfg)
+    return _funnel_frame(spark, _funnel_counts(stages.metrics))
 
 
 def upsert_product_pairs(spark: SparkSession, history: DataFrame, batch: DataFrame,

@@ -48,6 +48,9 @@ def test_run_resumes_and_matches(spark, base):
     assert sorted(res.pairs.select(*PAIR_NAMES, "split").collect()) == sorted(direct.collect())
     funnel = {r.stage: r.rows for r in res.funnel.collect()}
     assert funnel["pairs"] == direct.count() and funnel["reviews_loaded"] == 6120
+    # the resumed run's counts, read back from its stage markers, equal a fresh funnel
+    fresh = bd.stage_funnel(t.raw_reviews(spark, base), t.raw_catalog(spark, base))
+    assert sorted(res.funnel.collect()) == sorted(fresh.collect())
 
 
 def test_upsert_equals_full_build(spark, base):
