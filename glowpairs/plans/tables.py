@@ -356,20 +356,23 @@ def publish_preview_profile(spark: SparkSession, base: str) -> DataFrame:
 
 # -- product histograms ----------------------------------------------------------------
 
-def _cached_profiles(spark, base):
-    return _profiles(spark, base).select("avg_rating", "review_count", "verified_pct").persist()
+def _profile_values(spark, base):
+    # each histogram reads its input twice (range, then bins); the one-row-per-product
+    # table is written once so the review pipeline behind it runs once
+    cols = _profiles(spark, base).select("avg_rating", "review_count", "verified_pct")
+    return storage.materialize(cols, storage.scratch_path(spark, "profile-values"))
 
 
 def rating_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return rp.rating_histogram(_cached_profiles(spark, base))
+    return rp.rating_histogram(_profile_values(spark, base))
 
 
 def review_count_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return rp.review_count_histogram(_cached_profiles(spark, base))
+    return rp.review_count_histogram(_profile_values(spark, base))
 
 
 def verified_histogram(spark: SparkSession, base: str) -> DataFrame:
-    return rp.verified_histogram(_cached_profiles(spark, base))
+    return rp.verified_histogram(_profile_values(spark, base))
 
 
 # -- raw feeds -------------------------------------------------------------------------
