@@ -12,6 +12,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     one file (a single scan task) is spread so that the per-row text work that follows
     runs on every core instead of one.
     """
+    if df.isStreaming:
+        return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 

@@ -1,12 +1,21 @@
 """Streaming review cleaning with first-arrival dedup, and live product profiles.
 
-Records arrive in `arrived_at` order. Every micro-batch is cleaned like the batch build,
-reduced to the earliest-arriving record per (product_id, clean_text) with a partial
-aggregate, and checked against the keys accepted by earlier batches; new keys are
-appended to the clean table as partition `batch_id=<n>`. The seen-key check reads only
-the 128-bit key digests of earlier partitions, so it never compares texts, and a
-replayed batch (after a restart) sees exactly the state it saw the first time and
-rewrites its own partition with the same rows.
+Records arrive in `arrived_at` order. The stream cleans them like the batch build and
+keeps, in Spark's state store, one aggregate per review key (the 128-bit digest of
+product_id and clean text): the earliest-arriving record (then the build's survivor
+order) as the `max` of a struct, and the first and last micro-batch that saw the key, as
+the `min` and `max` of the batch timestamp (`current_timestamp()`, which Spark fixes per
+micro-batch and records in the offset log, so a replayed batch sees the same value). The
+aggregation is combined on the map side before its shuffle, so a key repeated by a third
+of a batch costs one buffer per task, and each batch touches the state of its own keys
+only, however long the stream's history.
+
+In update mode every key of a batch is emitted; the keys first seen in this batch (first
+and last batch equal) are the new clean reviews, appended to the clean table as
+partition `batch_id=<n>`. A replayed batch after a restart starts from the same state
+version and rewrites its own partition with the same rows. The state lives under the
+query's checkpoint and has as many partitions as `spark.sql.shuffle.partitions` when the
+query first starts; a large stream wants the RocksDB state store provider.
 
 The profile table is kept as one snapshot per micro-batch: the previous snapshot plus
 the counts of the batch's newly accepted records, merged by a full outer join on the
@@ -32,30 +41,31 @@ def review_key(product_id, clean_text):
     return F.unhex(F.md5(F.concat_ws("\u0001", product_id, clean_text)))
 
 
-def earliest_per_key(batch: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """Usable records of a batch, one per key: the earliest arrival (then the build's
-    survivor order), as a partial aggregate."""
-    usable = rev.usable_reviews(batch, cfg.min_review_words, extra=("arrived_at",))
-    carried = [c for c in ACCEPTED_COLUMNS if c not in ("product_id", "clean_text")]
+def first_arrivals(reviews: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
+    """Per review key: the earliest-arriving usable record and the first and last batch
+    timestamps that saw the key. On a stream this is a stateful aggregation."""
+    usable = rev.usable_reviews(reviews, cfg.min_review_words, extra=("arrived_at",))
     order = [(-F.unix_micros("arrived_at")).alias("__a")] + [
         o.alias(f"__o{i}") for i, o in enumerate(rev.survivor_order(usable, rev.REVIEW_KEY))]
-    best = F.max(F.struct(*order, *[F.col(c) for c in carried])).alias("__b")
-    return (usable.groupBy("product_id", "clean_text").agg(best)
-            .select("product_id", "clean_text", *[F.col("__b").getField(c).alias(c) for c in carried])
-            .withColumn("key", review_key(F.col("product_id"), F.col("clean_text"))))
+    best = F.max(F.struct(*order, *[F.col(c) for c in ACCEPTED_COLUMNS])).alias("__b")
+    return (usable.withColumns({"key": review_key(F.col("product_id"), F.col("clean_text")),
+                                "__seen": F.current_timestamp()})
+            .groupBy("key")
+            .agg(best, F.min("__seen").alias("first_seen"), F.max("__seen").alias("last_seen")))
 
 
-def accept_batch(spark: SparkSession, batch: DataFrame, batch_id: int, clean_table: str,
+def new_in_batch(arrivals: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
+    """The records of keys first seen in this micro-batch, with the review defaults."""
+    new = arrivals.where(F.col("first_seen") == F.col("last_seen")).select(
+        *[F.col("__b").getField(c).alias(c) for c in ACCEPTED_COLUMNS])
+    return rev.fill_review_defaults(new, cfg.default_rating).select(*ACCEPTED_COLUMNS)
+
+
+def accept_batch(spark: SparkSession, arrivals: DataFrame, batch_id: int, clean_table: str,
                  cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """New clean reviews of one micro-batch, written to the clean table and returned."""
-    cands = earliest_per_key(batch, cfg)
-    if storage.exists(spark, clean_table):
-        seen = (spark.read.parquet(clean_table).where(F.col("batch_id") < batch_id)
-                .select("key"))
-        cands = cands.join(seen, "key", "left_anti")
-    new = rev.fill_review_defaults(cands, cfg.default_rating)
+    """Write the new clean reviews of one micro-batch's keys and return them."""
     path = f"{clean_table}/batch_id={batch_id}"
-    new.write.mode("overwrite").parquet(path)
+    new_in_batch(arrivals, cfg).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -108,12 +118,13 @@ def stream_clean_reviews(reviews: DataFrame, clean_table: str, checkpoint: str,
     """Start the stream; with `profile_table`, also upsert per-product statistics."""
     spark = reviews.sparkSession
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        accepted = accept_batch(spark, batch, batch_id, clean_table, cfg)
+    def handle(arrivals: DataFrame, batch_id: int) -> None:
+        accepted = accept_batch(spark, arrivals, batch_id, clean_table, cfg)
         if profile_table:
             upsert_profiles(spark, accepted, batch_id, profile_table)
 
-    writer = reviews.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    writer = (first_arrivals(reviews, cfg).writeStream.outputMode("update")
+              .foreachBatch(handle).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

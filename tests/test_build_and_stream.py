@@ -4,6 +4,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from glowpairs.operators.validation import validate_dataset
 from glowpairs.plans import build as bd
@@ -96,6 +97,42 @@ def test_stream_clean_reviews_restart(spark, base):
     assert prof == per
 
 
+def test_stream_keeps_first_arrival_per_key(spark):
+    import datetime as dt
+    from glowpairs.schemas import REVIEW_SCHEMA
+    words = " ".join(f"w{i}" for i in range(25))
+    t0 = dt.datetime(2024, 1, 1)
+
+    def row(pid, text, arrive, user, rating=5.0, votes=1):
+        return (rating, "t", text, "[]", pid, pid, user, 1, votes, True, t0 + dt.timedelta(minutes=arrive))
+
+    # made-up reviews in two arrival-ordered batches
+    first = [row("P1", words, 5, "u-late"), row("P1", words, 1, "u-early"),
+             row("P1", words + " more", 2, "u-other"), row("P2", "too short", 1, "u-short"),
+             row(None, words, 1, "u-noid"), row("P3", "&lt;b&gt;" + words, 3, "u-html", None, None)]
+    second = [row("P1", words, 0, "u-second-batch-earlier"), row("P2", words, 9, "u-p2"),
+              row("P3", "<b>" + words, 10, "u-html-again")]
+    schema = T.StructType(list(REVIEW_SCHEMA.fields) + [T.StructField("arrived_at", T.TimestampType())])
+    src = storage.scratch_path(spark, "t-first-src")
+    out = storage.scratch_path(spark, "t-first-out")
+
+    def start():
+        s = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        return srev.stream_clean_reviews(s, f"{out}/clean", f"{out}/ck")
+
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
+    start().awaitTermination()
+    spark.createDataFrame(second, schema).coalesce(1).write.mode("append").parquet(src)
+    start().awaitTermination()
+    got = {(r.product_id, r.clean_text): r for r in srev.read_clean_table(spark, f"{out}/clean").collect()}
+    assert set(got) == {("P1", words), ("P1", words + " more"), ("P3", words), ("P2", words)}
+    assert got[("P1", words)].user_id == "u-early"      # earliest within its batch; the later
+    assert got[("P1", words + " more")].user_id == "u-other"  # batch's earlier copy is dropped
+    assert got[("P3", words)].user_id == "u-html"       # the markup copy decodes to the same text
+    assert got[("P3", words)].rating == 3.0 and got[("P3", words)].helpful_vote == 0
+    assert got[("P2", words)].user_id == "u-p2"
+
+
 def test_feed_ingest_stream(spark, base):
     lines = t.table(spark, base, "feed_lines")
     src = storage.scratch_path(spark, "t-feed-src")
