@@ -40,3 +40,14 @@ def test_top_quotes_use_group_limit(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     plan = _plan(t.rank_quotes(spark, base))
     assert "WindowGroupLimit" in plan
+
+
+def test_every_profile_shuffle_is_combined_first(spark, data_dir):
+    # a key holding a third of all rows must reach its reducer as one partial buffer per
+    # map task, so every hash shuffle sits directly on a partial aggregate
+    base = os.path.join(data_dir, "sf0.01")
+    lines = _plan(t.product_profiles(spark, base)).splitlines()
+    shuffles = [i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line]
+    assert len(shuffles) == 3
+    for i in shuffles:
+        assert "Aggregate" in lines[i + 1] and "partial_" in lines[i + 1], lines[i + 1]
