@@ -59,13 +59,24 @@ def words(c: Column | str) -> Column:
         F.split(s, f"{WS}+"))
 
 
-def truncate_words(c: Column | str, n: int) -> Column:
-    """First n words joined by single spaces, plus '...' if words were cut; null gives ''."""
-    w = words(c)
+def clean_words(c: Column | str) -> Column:
+    """The words of text whose white space is already collapsed to single spaces and
+    trimmed (clean text), as an array (empty for null or empty)."""
+    c = col_(c)
+    return F.when(c.isNull() | (c == ""), F.array().cast("array<string>")).otherwise(F.split(c, " "))
+
+
+def truncate_word_array(w: Column, n: int) -> Column:
+    """First n words of an array joined by single spaces, plus '...' if words were cut."""
     head = F.array_join(F.slice(w, 1, n), " ")
     return F.when(F.size(w) > n, F.concat(head, F.lit("..."))).otherwise(head)
 
 
+def truncate_words(c: Column | str, n: int) -> Column:
+    """First n words joined by single spaces, plus '...' if words were cut; null gives ''."""
+    return truncate_word_array(words(c), n)
+
+
 def contains_any(c: Column | str, needles) -> Column:
     """True when any needle occurs as a substring of c (c already lower-cased)."""
     c = col_(c)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ..config import BOS, DEFAULT, EOT, END_HEADER, PAIR_SYSTEM_PROMPT, START_HEADER, BuildConfig
 from ..functions import templates as tpl
 from ..functions.hashing import md5_mod
-from ..functions.text import capitalize, strip_ws, truncate_words
+from ..functions.text import (capitalize, clean_words, strip_ws, truncate_word_array,
+                              truncate_words)
 
 PAIR_OUT = ("instruction", "input", "output", "type", "skin_type", "problem", "budget",
             "product_id")
@@ -85,10 +86,13 @@ def _slot_columns(ctx: DataFrame, cfg: BuildConfig) -> DataFrame:
         "pos_pct": F.col("pos_pct_rounded").cast("string"),
         "price": F.col("price_shown"), "pos": F.col("top_pos"), "neg": F.col("top_neg"),
     }
+    # quotes are clean text, so their words are a split on single spaces, taken once per
+    # quote for all lengths (expressions inside `when` branches are not shared by Spark)
+    ctx = ctx.withColumns({"__w_pos": clean_words("top_pos"), "__w_neg": clean_words("top_neg")})
     quotes = {}
     for n in QUOTE_LENGTHS:
-        quotes[f"pos{n}"] = F.when(F.col("top_pos").isNotNull(), truncate_words(F.col("top_pos"), n))
-        quotes[f"neg{n}"] = F.when(F.col("top_neg").isNotNull(), truncate_words(F.col("top_neg"), n))
+        quotes[f"pos{n}"] = F.when(F.col("top_pos").isNotNull(), truncate_word_array(F.col("__w_pos"), n))
+        quotes[f"neg{n}"] = F.when(F.col("top_neg").isNotNull(), truncate_word_array(F.col("__w_neg"), n))
     reason = caution = verdict = None
     for name, r, c, v in cfg.templates.bands:
         rr, cc = tpl.fill(r, base), tpl.fill(c, base)
@@ -103,7 +107,8 @@ def _slot_columns(ctx: DataFrame, cfg: BuildConfig) -> DataFrame:
     ctx = ctx.withColumns(cols)
     # column names are case-insensitive, so the capitalized forms get their own names
     return ctx.withColumns({"__s_cap_reason": capitalize(F.col("__s_reason")),
-                            "__s_cap_caution": capitalize(F.col("__s_caution"))})
+                            "__s_cap_caution": capitalize(F.col("__s_caution"))}
+                           ).drop("__w_pos", "__w_neg")
 
 
 def _slots(cfg: BuildConfig) -> dict[str, Column]:
