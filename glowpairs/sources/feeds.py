@@ -142,34 +142,36 @@ def quarantine_report(feed_lines: DataFrame, top: int = 3) -> DataFrame:
     lines with keys outside the schema, and the `top` fields most often unusable with
     their line counts, most frequent first and then by name.
 
-    The counts are partial aggregates per file and the field counts are taken per (file,
-    field) before they are gathered, so a file holding most of the lines costs one small
-    buffer per task, and each file's list holds at most one entry per schema field.
+    Every line is judged once: it becomes one line row (field null) plus one row per
+    unusable field, and a single aggregation per (file, field), combined on the map side,
+    counts both. A file holding most of the lines costs one small buffer per task, and each
+    file's list holds at most one entry per schema field.
     """
     judged = _judge_feeds(feed_lines, "feed", "file_name", "line", "parsed", "ok",
                           "bad_fields", "unknown_fields")
     blank = is_blank(F.col("line"))
-    counts = judged.groupBy("feed", "file_name").agg(
-        F.count(F.lit(1)).alias("lines_read"),
-        F.count_if(blank).alias("blank_lines"),
-        F.count_if(F.col("ok")).alias("lines_ok"),
-        F.count_if(~blank & ~F.col("ok")).alias("lines_quarantined"),
-        F.count_if(~blank & ~F.col("parsed")).alias("lines_unparsed"),
-        F.count_if(F.size("unknown_fields") > 0).alias("lines_with_unknown_keys"))
-    per_field = (judged.select("feed", "file_name", F.explode("bad_fields").alias("field"))
-                 .groupBy("feed", "file_name", "field").agg(F.count(F.lit(1)).alias("lines")))
-    # bounded by the number of schema fields per file
-    ranked = per_field.groupBy("feed", "file_name").agg(
-        F.sort_array(F.collect_list(F.struct((-F.col("lines")).alias("k"), "field", "lines")))
-        .alias("ranked"))
-    top_fields = ranked.select(
+    flags = judged.select(
         "feed", "file_name",
+        F.explode(F.concat(F.array(F.lit(None).cast("string")), F.col("bad_fields"))).alias("field"),
+        blank.alias("blank"), "parsed", "ok", (F.size("unknown_fields") > 0).alias("unknown"))
+    line = F.col("field").isNull()
+    per_field = flags.groupBy("feed", "file_name", "field").agg(
+        F.count_if(line).alias("lines_read"),
+        F.count_if(line & F.col("blank")).alias("blank_lines"),
+        F.count_if(line & F.col("ok")).alias("lines_ok"),
+        F.count_if(line & ~F.col("blank") & ~F.col("ok")).alias("lines_quarantined"),
+        F.count_if(line & ~F.col("blank") & ~F.col("parsed")).alias("lines_unparsed"),
+        F.count_if(line & F.col("unknown")).alias("lines_with_unknown_keys"),
+        F.count_if(~line).alias("lines"))
+    counts = ["lines_read", "blank_lines", "lines_ok", "lines_quarantined", "lines_unparsed",
+              "lines_with_unknown_keys"]
+    bad = F.when(~line, F.struct((-F.col("lines")).alias("k"), "field", "lines"))
+    # bounded by the number of schema fields per file
+    per_file = per_field.groupBy("feed", "file_name").agg(
+        *[F.sum(c).alias(c) for c in counts],
+        F.sort_array(F.collect_list(bad)).alias("ranked"))
+    return per_file.select(
+        "feed", "file_name", *counts,
         F.transform(F.slice("ranked", 1, top),
                     lambda e: F.struct(e["field"].alias("field"), e["lines"].alias("lines")))
         .alias("top_bad_fields"))
-    empty = F.array().cast("array<struct<field:string,lines:bigint>>")
-    return (counts.join(top_fields, ["feed", "file_name"], "left")
-            .withColumn("top_bad_fields", F.coalesce(F.col("top_bad_fields"), empty))
-            .select("feed", "file_name", "lines_read", "blank_lines", "lines_ok",
-                    "lines_quarantined", "lines_unparsed", "lines_with_unknown_keys",
-                    "top_bad_fields"))
