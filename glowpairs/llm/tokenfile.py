@@ -174,7 +174,7 @@ def read_token_files(manifest: DataFrame, doc_ids: set[int] | None = None) -> Da
                                                "n_tokens": part["count"].astype(np.int64),
                                                "ids": pa.array([file.read(r) for r in rows.tolist()], pa.binary())})
 
-    return (manifest.select("path", "first_token").repartition("path")
+    return (manifest.select("path", "first_token").repartition(max(manifest.count(), 1), "path")
             .mapInArrow(run, "doc_id long, start long, n_tokens long, ids binary"))
 
 

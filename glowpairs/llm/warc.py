@@ -171,7 +171,7 @@ def read_archives(manifest: DataFrame, payload: bool = True) -> DataFrame:
             if rows:
                 yield batch(rows)
 
-    return manifest.select("path").repartition("path").mapInArrow(run, schema)
+    return manifest.select("path").repartition(max(manifest.count(), 1), "path").mapInArrow(run, schema)
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +14,7 @@ from tokenizers import Tokenizer
 
 #: A space before white space, at the end, or beside a special token needs the slow split.
 SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 16 << 20
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -52,7 +53,7 @@ class PieceSplitter:
             out += [first, *((" " + x for x in rest) if self.keeps_space else rest)]
         return [x for x in out if x]
 
-    def split(self, texts: pa.Array) -> Iterator[tuple[list[str], list[np.ndarray]]]:
+    def split(self, texts: pa.Array) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
         """For slices of the texts: their distinct pieces, and each text's piece numbers."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         size = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // SLICE_BYTES
@@ -61,7 +62,7 @@ class PieceSplitter:
             if b > a:
                 yield self._slice(texts.slice(a, b - a))
 
-    def _slice(self, texts: pa.Array) -> tuple[list[str], list[np.ndarray]]:
+    def _slice(self, texts: pa.Array) -> tuple[pa.Array, list[np.ndarray]]:
         codes: list[np.ndarray] = [np.empty(0, np.int64)] * len(texts)
         if not self.cuts:
             slow = np.ones(len(texts), bool)
@@ -70,25 +71,27 @@ class PieceSplitter:
         else:
             slow = pc.match_substring_regex(texts, self.slow).to_numpy(zero_copy_only=False)
         fast = np.flatnonzero(~slow)
-        pieces: list[str] = []
+        pieces = pa.array([], pa.large_string())
         if len(fast):
             parts = pc.split_pattern(texts.take(pa.array(fast)), " ")
             ends = parts.offsets.to_numpy() - parts.offsets[0].as_py()
             flat = parts.flatten()
             found = flat.dictionary_encode()
             number = found.indices.to_numpy().astype(np.int64)
-            pieces = found.dictionary.to_pylist()
+            pieces = found.dictionary
             if self.keeps_space:
                 first = flat.take(pa.array(ends[:-1])).dictionary_encode()
                 number[ends[:-1]] = len(pieces) + first.indices.to_numpy()
-                pieces = [" " + x for x in pieces] + first.dictionary.to_pylist()
+                nothing, space = (pa.scalar(x, pa.large_string()) for x in ("", " "))
+                spaced = pc.binary_join_element_wise(nothing, pieces, space)
+                pieces = pa.concat_arrays([spaced, first.dictionary])
             for i, a, b in zip(fast.tolist(), ends.tolist(), ends[1:].tolist()):
                 codes[i] = number[a:b]
         known: dict[str, int] = {}
         for i in np.flatnonzero(slow).tolist():
             codes[i] = np.array([known.setdefault(x, len(pieces) + len(known))
                                  for x in self.pieces(texts[i].as_py())], np.int64)
-        return pieces + list(known), codes
+        return pa.concat_arrays([pieces, pa.array(list(known), pa.large_string())]), codes
 
 
 def expand(codes: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -98,30 +101,42 @@ def expand(codes: np.ndarray, sizes: np.ndarray, starts: np.ndarray) -> np.ndarr
 
 
 class TextEncoder:
-    """Token ids of whole texts; each distinct piece is encoded once and remembered.
+    """Token ids of whole texts; each distinct piece of a slice of texts is encoded once.
 
-    The memory holds `most` pieces and starts afresh beyond, which costs time only.
+    The first `most` pieces, which hold nearly all common words, are remembered for later texts.
     """
 
     def __init__(self, path: str, most: int = 1_000_000):
         self.tokenizer, self.splitter, self.most = load_tokenizer(path), PieceSplitter(path), most
-        self.known: dict[str, bytes] = {}
+        self.known = pa.array([], pa.large_string())
+        self.sizes, self.values = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        sizes, values = [], array("I")
+        for at in range(0, len(pieces), 10_000):
+            for e in self.tokenizer.encode_batch_fast(pieces[at:at + 10_000].to_pylist(), add_special_tokens=False):
+                ids = e.ids
+                sizes.append(len(ids))
+                values.extend(ids)
+        return np.array(sizes, np.int64), np.array(values, np.uint32)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as the tokenizer gives them without special tokens."""
         for pieces, codes in self.splitter.split(texts):
-            missing = [x for x in pieces if x not in self.known]
-            if len(self.known) + len(missing) > self.most:
-                self.known, missing = {}, pieces
-            for at in range(0, len(missing), 10_000):
-                part = missing[at:at + 10_000]
-                for piece, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    self.known[piece] = np.array(e.ids, "<u4").tobytes()
-            found = [self.known[x] for x in pieces]
-            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            starts, values = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(found), "<u4")
+            row = pc.index_in(pieces, value_set=self.known)
+            new = pieces.filter(row.is_null())
+            row = pc.fill_null(row, -1).to_numpy().astype(np.int64)
+            row[row < 0] = len(self.known) + np.arange(len(new))
+            more, ids = self._encode(new)
+            sizes, values = np.concatenate([self.sizes, more]), np.concatenate([self.values, ids])
+            starts = np.cumsum(sizes) - sizes
+            keep = max(min(self.most - len(self.known), len(new)), 0)
+            if keep:
+                self.known = pa.concat_arrays([self.known, new[:keep]])
+                self.sizes = sizes[:len(self.known)]
+                self.values = values[:int(self.sizes.sum())]
             for code in codes:
-                yield values[expand(code, sizes, starts)]
+                yield values[expand(row[code], sizes, starts)]
 
 
 _encoders: dict[str, TextEncoder] = {}

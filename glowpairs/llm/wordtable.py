@@ -44,7 +44,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                 known = seen.setdefault(block, set())
                 texts = batch.filter(pa.compute.equal(batch.column(0), block)).column(2)
                 for pieces, _ in splitter.split(texts):
-                    new = list(set(pieces) - known)
+                    new = list(set(pieces.to_pylist()) - known)
                     known.update(new)
                     for at in range(0, len(new), 50_000):
                         part = new[at:at + 50_000]
@@ -73,7 +73,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         out = []
         for chunk in texts["text"].chunks:
             for pieces, codes in splitter.split(chunk):
-                rows = np.fromiter((row[x] for x in pieces), np.int64, len(pieces))
+                rows = np.fromiter((row[x] for x in pieces.to_pylist()), np.int64, len(pieces))
                 out += [values[expand(rows[code], sizes, starts)].tobytes() for code in codes]
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(out, pa.binary())})
 
