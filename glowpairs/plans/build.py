@@ -30,7 +30,9 @@ from ..operators import reviews as rev
 from ..operators.pairs import generate_pairs, render_chat_text
 from ..operators.profile import (attach_listing, filter_min_reviews, product_percentages,
                                  product_stats)
-from ..operators.reports import (budget_counts, pair_type_counts, split_sizes, top_skin_types)
+from ..operators.reports import (budget_counts, output_length_histogram, pair_type_counts,
+                                 rating_histogram, review_count_histogram, split_sizes,
+                                 top_skin_types, verified_histogram)
 from ..operators.split import assign_splits
 from ..operators.tagging import tag_reviews
 from ..schemas import PAIR_NAMES
@@ -168,14 +170,18 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
         until: str | None = None) -> BuildRun | None:
     """Read the feeds, build, write train/val/test and a preview, and report.
 
-    Restarting with the same arguments after a failure resumes from the last finished
-    stage. `until` stops after the named stage (clean_reviews, clean_catalog, profiles,
+    Restarting with the same arguments after a failure, also in a new session, resumes from
+    the last finished stage: stages lie in `work`, by default beside `out`, under a key made
+    of the settings and of the name, size and time of every input file. Changed, added or
+    newly found inputs give a new key and so a fresh build. The report tables are written to
+    `out`/reports and logged. `until` stops after the named stage (clean_reviews, clean_catalog, profiles,
     pairs), which leaves the work folder ready for a later run.
     """
     from ..sources.feeds import read_catalog, read_reviews
 
-    work = work or f"{storage.checkpoint_root(spark)}/build-work"
-    stages = _Stages(spark, work, fingerprint(reviews_path, catalog_path, fmt, cfg))
+    work = work or f"{out.rstrip('/')}-work"
+    inputs = [storage.signature(spark, path) if path else None for path in (reviews_path, catalog_path)]
+    stages = _Stages(spark, work, fingerprint(inputs, fmt, cfg))
     raw = read_reviews(spark, reviews_path, fmt)
     meta = read_catalog(spark, catalog_path, fmt) if catalog_path else None
     if meta is None:
@@ -192,12 +198,21 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
 
     counts = _funnel_counts(stages.metrics)
     funnel = _funnel_frame(spark, counts)
+    profiles = spark.read.parquet(f"{stages.base}/profiles")
     reports = {
         "pair_type_counts": pair_type_counts(final),
         "top_skin_types": top_skin_types(final),
         "budget_counts": budget_counts(final),
         "split_sizes": split_sizes(final),
+        "output_length_histogram": output_length_histogram(final),
+        "rating_histogram": rating_histogram(profiles),
+        "review_count_histogram": review_count_histogram(profiles),
+        "verified_histogram": verified_histogram(profiles),
     }
+    for name, report in reports.items():
+        reports[name] = storage.materialize(report, f"{out}/reports/{name}")
+        for row in reports[name].collect():
+            log.info("%s: %s", name, row.asDict())
     for i, name in enumerate(FUNNEL_STAGES, start=1):
         log.info("%2d %-26s %s", i, name, counts[name])
     return BuildRun(final, funnel, reports, out, preview)
@@ -256,8 +271,16 @@ def upsert_product_pairs(spark: SparkSession, history: DataFrame, batch: DataFra
     `history` holds the reviews the folders were built from; old and new reviews of each
     affected product are rebuilt together. Applying the same batch again changes nothing,
     since repeated reviews collapse in deduplication and splits depend only on the id.
+
+    The new dataset is written in full before any split folder is touched, and a note beside
+    the folders says where it lies until they are replaced. A call after an interruption
+    first finishes that replacement, so no unaffected product is lost.
     """
-    work = work or storage.scratch_path(spark, "upsert")
+    work = f"{work or f'{out}/_upsert'}/{uuid.uuid4().hex[:12]}"
+    note = f"{out}/pending.note"
+    if unfinished := storage.read_marker(spark, note):
+        sinks.write_splits(spark.read.parquet(unfinished), out)
+        storage.write_marker(spark, note)
     affected = (rev.resolve_product_id(batch).select("product_id")
                 .where(F.col("product_id").isNotNull() & (F.col("product_id") != "")).distinct())
     affected = storage.materialize(affected, f"{work}/affected")
@@ -267,7 +290,9 @@ def upsert_product_pairs(spark: SparkSession, history: DataFrame, batch: DataFra
     old = sinks.read_splits(spark, out)
     kept = old.join(affected, "product_id", "left_anti")
     merged = storage.materialize(kept.unionByName(new_pairs.select(*kept.columns)), f"{work}/merged")
+    storage.write_marker(spark, note, f"{work}/merged")
     sinks.write_splits(merged, out)
+    storage.write_marker(spark, note)
     return sinks.read_splits(spark, out)
 
 

@@ -71,6 +71,49 @@ def test_upsert_equals_full_build(spark, base):
     assert sorted(again.collect()) == sorted(full.collect())
 
 
+def test_run_notices_added_reviews_and_a_catalog_that_appears(spark, base):
+    root = storage.scratch_path(spark, "t-inputs")
+    reviews = t.raw_reviews(spark, base, arrival=False).drop("arrived_at").persist()
+    half = F.pmod(F.xxhash64("parent_asin"), F.lit(2)) == 0
+    to_json = lambda df, path, mode="append": df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    build = lambda: bd.run(spark, f"{root}/reviews", f"{root}/catalog", f"{root}/out")
+    rows = lambda pairs: sorted(pairs.select(*PAIR_NAMES, "split").collect())
+    to_json(reviews.where(half), f"{root}/reviews")
+    first = rows(build().pairs)
+    to_json(reviews.where(~half), f"{root}/reviews")
+    second = build()
+    assert len(rows(second.pairs)) > len(first)
+    assert rows(second.pairs) == rows(bd.build_dataset(reviews, None))
+    assert spark.read.parquet(f"{root}/out/reports/pair_type_counts").count() == 4
+    assert set(second.reports) >= {"rating_histogram", "review_count_histogram", "verified_histogram"}
+    to_json(t.raw_catalog(spark, base), f"{root}/catalog")
+    assert rows(build().pairs) == rows(bd.build_dataset(reviews, t.raw_catalog(spark, base)))
+
+
+@pytest.mark.parametrize("split", ["train", "test"])
+def test_an_interrupted_upsert_loses_nothing(spark, base, monkeypatch, split):
+    reviews, catalog = t.raw_reviews(spark, base), t.raw_catalog(spark, base)
+    late = F.pmod(F.xxhash64("parent_asin"), F.lit(5)) == 0
+    out = storage.scratch_path(spark, "t-interrupted")
+    early, batch = reviews.where(~late), reviews.where(late)
+    sinks.write_splits(storage.materialize(bd.build_dataset(early, catalog), f"{out}/_first"), out)
+    write = sinks.write_splits
+
+    def stopped(pairs, folder):
+        """Replace the folders before `split` and leave that one empty, as a crash would."""
+        for name in sinks.SPLITS[:sinks.SPLITS.index(split) + 1]:
+            part = pairs.where(F.col("split") == name).select(*PAIR_NAMES)
+            (part.limit(0) if name == split else part).write.mode("overwrite").parquet(f"{folder}/{name}")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(bd.sinks, "write_splits", stopped)
+    with pytest.raises(RuntimeError):
+        bd.upsert_product_pairs(spark, early, batch, catalog, out)
+    monkeypatch.setattr(bd.sinks, "write_splits", write)
+    again = bd.upsert_product_pairs(spark, early, batch, catalog, out).select(*PAIR_NAMES, "split")
+    assert sorted(again.collect()) == sorted(bd.build_dataset(reviews, catalog).collect())
+
+
 def test_stream_clean_reviews_restart(spark, base):
     reviews = t.raw_reviews(spark, base)
     src = storage.scratch_path(spark, "t-stream-src")
