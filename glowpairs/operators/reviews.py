@@ -78,16 +78,17 @@ def fill_review_defaults(df: DataFrame, rating: float = 3.0) -> DataFrame:
     return df.fillna({"helpful_vote": 0, "verified_purchase": False, "rating": rating})
 
 
-def cap_reviews(raw: DataFrame, n: int | None = 200_000, order: list[Column] | None = None,
+def cap_reviews(raw: DataFrame, n: int | None = 200_000, order: list[str] | None = None,
                 partitions: int | None = None) -> DataFrame:
-    """At most n rows; with an order the first n in it (nulls last). None turns the cap off.
+    """At most n rows; with `order`, column names, the first n by them, ascending and nulls
+    last. None turns the cap off.
 
     A limit gathers its rows into one partition, so the result is spread out again when
     `partitions` is given.
     """
     if n is None:
         return raw
-    out = raw.orderBy(*order).limit(n) if order else raw.limit(n)
+    out = raw.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n) if order else raw.limit(n)
     return out.repartition(partitions) if partitions else out
 
 

@@ -41,6 +41,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def signature(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, size and modification time of every file under a path or pattern."""
+    p, fs = _fs(spark, path)
+    found = []
+    for top in fs.globStatus(p) or []:
+        files = fs.listFiles(top.getPath(), True)
+        while files.hasNext():
+            f = files.next()
+            found.append((str(f.getPath()), int(f.getLen()), int(f.getModificationTime())))
+    return sorted(found)
+
+
+def read_marker(spark: SparkSession, path: str) -> str | None:
+    if not exists(spark, path):
+        return None
+    row = spark.read.text(path, wholetext=True).first()
+    return row[0] if row else ""
+
+
 def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     p, fs = _fs(spark, path)
     out = fs.create(p, True)

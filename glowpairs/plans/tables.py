@@ -53,8 +53,14 @@ def _catalog(spark, base):
     return cat.clean_catalog(raw_catalog(spark, base))
 
 
-def _tagged_joined(spark, base):
-    return tg.tag_reviews(cat.join_catalog(_clean(spark, base), _catalog(spark, base)))
+def _tagged(spark, base):
+    return tg.tag_reviews(_clean(spark, base))
+
+
+def _listed(per_product: DataFrame, spark: SparkSession, base: str) -> DataFrame:
+    """Keep the rows of products in the clean catalog. Reviews are reduced per product first,
+    so a product with very many reviews sends few rows to the join."""
+    return per_product.join(_catalog(spark, base).select("product_id"), "product_id", "left_semi")
 
 
 def _profiles(spark, base):
@@ -163,7 +169,8 @@ def truncate_quotes(spark: SparkSession, base: str) -> DataFrame:
 # -- products --------------------------------------------------------------------------
 
 def aggregate_products(spark: SparkSession, base: str) -> DataFrame:
-    return pf.aggregate_products(_tagged_joined(spark, base)).select(*pf.PROFILE_COLUMNS)
+    counts = pf.aggregate_products(_tagged(spark, base))
+    return pf.attach_listing(counts, _catalog(spark, base)).select(*pf.PROFILE_COLUMNS)
 
 
 def filter_min_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -176,11 +183,11 @@ def product_percentages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def vote_skin_type(spark: SparkSession, base: str) -> DataFrame:
-    return pf.vote_skin_type(_tagged_joined(spark, base))
+    return _listed(pf.vote_skin_type(_tagged(spark, base)), spark, base)
 
 
 def vote_concern(spark: SparkSession, base: str) -> DataFrame:
-    return pf.vote_concern(_tagged_joined(spark, base))
+    return _listed(pf.vote_concern(_tagged(spark, base)), spark, base)
 
 
 def product_profiles(spark: SparkSession, base: str) -> DataFrame:
@@ -189,11 +196,11 @@ def product_profiles(spark: SparkSession, base: str) -> DataFrame:
 
 
 def rank_quotes(spark: SparkSession, base: str) -> DataFrame:
-    return pf.rank_quotes(_tagged_joined(spark, base))
+    return _listed(pf.rank_quotes(_tagged(spark, base)), spark, base)
 
 
 def select_clean_positives(spark: SparkSession, base: str) -> DataFrame:
-    return pf.select_clean_positives(_tagged_joined(spark, base))
+    return _listed(pf.select_clean_positives(_tagged(spark, base)), spark, base)
 
 
 # -- pairs -----------------------------------------------------------------------------
@@ -291,14 +298,7 @@ def format_training_text(spark: SparkSession, base: str) -> DataFrame:
 
 def cap_training_set(spark: SparkSession, base: str) -> DataFrame:
     train = format_training_text(spark, base).where(F.col("split") == "train")
-    return tr.cap_training_set(train, DEFAULT.training_cap)
-
-
-def tokenize_training_set(spark: SparkSession, base: str) -> DataFrame:
-    tok = ptr.default_tokenizer_file()
-    if tok is None:
-        raise FileNotFoundError("no tokenizer file installed")
-    return ptr.tokenize_training_set(_qa(spark, base), tok)
+    return tr.cap_training_set(train)
 
 
 def format_inference_prompts(spark: SparkSession, base: str) -> DataFrame:

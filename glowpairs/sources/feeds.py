@@ -23,7 +23,7 @@ from ..schemas import CATALOG_SCHEMA, REVIEW_SCHEMA
 def read_reviews(spark: SparkSession, path: str, fmt: str = "json") -> DataFrame:
     """Scan review files (JSON Lines by default, or Parquet) with the fixed review schema."""
     if fmt == "json":
-        return spark.read.schema(REVIEW_SCHEMA).json(path)
+        return parse_lines(spark.read.text(path), REVIEW_SCHEMA, "value")
     return spark.read.parquet(path).select(*[F.col(f.name).cast(f.dataType) for f in REVIEW_SCHEMA])
 
 
@@ -32,7 +32,7 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "json",
     """Scan catalog files with the fixed catalog schema; a missing path gives None if optional."""
     try:
         if fmt == "json":
-            df = spark.read.schema(CATALOG_SCHEMA).json(path)
+            df = parse_lines(spark.read.text(path), CATALOG_SCHEMA, "value")
         else:
             df = spark.read.parquet(path).select(
                 *[F.col(f.name).cast(f.dataType) for f in CATALOG_SCHEMA])
@@ -51,11 +51,16 @@ def _wrapped(line: Column) -> Column:
 
 
 def is_one_object(line: Column) -> Column:
-    """The line, ignoring surrounding white space, is exactly one JSON object."""
+    """The line, ignoring surrounding white space, is exactly one JSON object.
+
+    Parsers stop after the first whole value, so text behind it goes unnoticed. Text that
+    closes a list early can't close an object early: the line must do in both.
+    """
     v = _wrapped(line)
     n = F.size(F.try_variant_get(v, "$", "array<variant>"))
     first = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant"))
-    return F.coalesce((n == 1) & first.startswith("OBJECT"), F.lit(False))
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
+    return F.coalesce((n == 1) & first.startswith("OBJECT") & inside.isNotNull(), F.lit(False))
 
 
 def is_blank(line: Column) -> Column:
@@ -69,7 +74,14 @@ def parse_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line",
     rec = F.when(is_one_object(line), F.from_json(line, schema))
     return (lines.where(~is_blank(line))
             .select(*keep, rec.alias("__rec"))
-            .select(*keep, *[F.col("__rec").getField(f.name).alias(f.name) for f in schema.fields]))
+            .select(*keep, *[_finite(F.col("__rec").getField(f.name), f).alias(f.name) for f in schema.fields]))
+
+
+def _finite(value: Column, field: T.StructField) -> Column:
+    """Null for the infinities and NaN that the reader makes of strings in a number field."""
+    if not isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return value
+    return F.when(~F.isnan(value) & (F.abs(value) < float("inf")), value)
 
 
 def parse_review_lines(lines: DataFrame, line_col: str = "line",
@@ -136,11 +148,11 @@ def validate_feed_lines(feed_lines: DataFrame) -> DataFrame:
                         "unknown_fields")
 
 
-def quarantine_report(feed_lines: DataFrame, top: int = 3) -> DataFrame:
+def quarantine_report(feed_lines: DataFrame) -> DataFrame:
     """Per feed file: lines read, blank lines (skipped, as a JSON Lines reader skips them),
     good lines, quarantined lines (not blank and not good), the unparsable share of those,
-    lines with keys outside the schema, and the `top` fields most often unusable with
-    their line counts, most frequent first and then by name.
+    lines with keys outside the schema, and all unusable fields with their line counts,
+    most frequent first and then by name.
 
     Every line is judged once: it becomes one line row (field null) plus one row per
     unusable field, and a single aggregation per (file, field), combined on the map side,
@@ -172,6 +184,6 @@ def quarantine_report(feed_lines: DataFrame, top: int = 3) -> DataFrame:
         F.sort_array(F.collect_list(bad)).alias("ranked"))
     return per_file.select(
         "feed", "file_name", *counts,
-        F.transform(F.slice("ranked", 1, top),
+        F.transform("ranked",
                     lambda e: F.struct(e["field"].alias("field"), e["lines"].alias("lines")))
-        .alias("top_bad_fields"))
+        .alias("bad_fields"))

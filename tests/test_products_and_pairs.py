@@ -2,9 +2,11 @@
 
 import hashlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from glowpairs.operators import pairs as pr
+from glowpairs.plans.build import profiles_from_clean
 from glowpairs.operators import profile as pf
 from glowpairs.operators import split as sp
 from glowpairs.operators import tagging as tg
@@ -111,12 +113,33 @@ def test_pair_layouts(spark):
     pairs = {p.type: p for p in pr.generate_pairs(prof).collect()}
     assert len(pairs) == 3
     s = pairs["reasoned_sentiment_summary"].output
-    assert "\n\n" in s and "80% of reviewers" in s
+    assert "\n\n" in s and "80% of the reviews" in s
     rec = pairs["user_aware_recommendation"].output
-    assert rec.startswith("Unknown Product") and "4.0/5" in rec and "listed at" not in rec
+    assert rec.startswith("Unknown Product") and "4.0 of 5" in rec and "listed price" not in rec
     assert "word0 word1" in rec
 
 
+@pytest.mark.parametrize("ratings, recommendation, specific", [
+    ([5, 5, 5, 4, 1], ["earns a yes", "good0", "4.0 of 5 after 5", "caveat"], ["yes", "good0", "Still"]),
+    ([5, 5, 3, 1, 1], ["a maybe", "3.0 of 5 after 5", "good0", "bad0", "tip"], ["perhaps", "3.0 of 5", "bad0", "tip"]),
+    ([5, 1, 1, 1, 1], ["a no", "1.8 of 5 after 5", "bad0", "Other products", "return"],
+     ["rather no", "1.8 of 5", "bad0", "return"])])
+def test_answers_hold_their_parts_in_order(spark, ratings, recommendation, specific):
+    text = lambda r: " ".join(f"{'good' if r > 3 else 'bad' if r < 3 else 'so'}{i}" for i in range(50))
+    rows = [("P", text(r), 50, float(r), 1, True) for r in ratings]
+    clean = spark.createDataFrame(rows, "product_id string, clean_text string, word_count int, rating float, "
+                                        "helpful_vote int, verified_purchase boolean")
+    pairs = {p.type: p for p in pr.generate_pairs(profiles_from_clean(clean, None)).collect()}
+    summary = ["Unknown Product", f"{sum(ratings) / 5} of 5, 5 reviews, 100%", "For:", "good0", "Against:", "bad0",
+               "% of the reviews", "The numbers"]
+    for kind, parts in (("user_aware_recommendation", ["Unknown Product", *recommendation]),
+                        ("specific_reasoned_qa", ["Unknown Product", *specific]),
+                        ("reasoned_sentiment_summary", summary)):
+        places = [pairs[kind].output.find(x) for x in parts]
+        assert -1 not in places and places == sorted(places), (kind, pairs[kind].output)
+        assert "Unknown Product" in pairs[kind].instruction and "{" not in pairs[kind].output
+
+
 def test_split_rule_and_selection(spark):
     df = spark.createDataFrame([("P1",), ("P3",)], "product_id string")
     got = [(r[0], r[1]) for r in df.select(sp.split_bucket(F.col("product_id")),

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from glowpairs.operators import reports as rp
 from glowpairs.operators import training as tr
 from glowpairs.plans import storage
-from glowpairs.plans.training import default_tokenizer_file
 from glowpairs.sources import feeds
 from glowpairs.sources import splits as sinks
 
@@ -73,17 +72,17 @@ def test_quarantine_report_matches_line_judgments(spark):
         w["unknown"] += len(j.unknown_fields) > 0
         for f in j.bad_fields:
             w["fields"][f] = w["fields"].get(f, 0) + 1
-    got = {(r.feed, r.file_name): r for r in feeds.quarantine_report(df, top=3).collect()}
+    got = {(r.feed, r.file_name): r for r in feeds.quarantine_report(df).collect()}
     assert set(got) == set(want)
     for key, w in want.items():
         r = got[key]
         assert (r.lines_read, r.blank_lines, r.lines_ok, r.lines_quarantined, r.lines_unparsed,
                 r.lines_with_unknown_keys) == (w["read"], w["blank"], w["ok"], w["bad"],
                                                w["unparsed"], w["unknown"])
-        ranked = sorted(w["fields"].items(), key=lambda kv: (-kv[1], kv[0]))[:3]
-        assert [(e.field, e.lines) for e in r.top_bad_fields] == ranked
+        ranked = sorted(w["fields"].items(), key=lambda kv: (-kv[1], kv[0]))
+        assert [(e.field, e.lines) for e in r.bad_fields] == ranked
         assert r.lines_read == r.blank_lines + r.lines_ok + r.lines_quarantined
-    assert [(e.field, e.lines) for e in got[("reviews", "b.jsonl")].top_bad_fields][0] == ("rating", 3)
+    assert [(e.field, e.lines) for e in got[("reviews", "b.jsonl")].bad_fields][0] == ("rating", 3)
     assert got[("meta", "m.jsonl")].lines_quarantined == 1
 
 
@@ -147,9 +146,7 @@ def test_cap_is_stable(spark):
 
 
 def test_tokenize_examples(spark):
-    path = default_tokenizer_file()
-    if path is None:
-        pytest.skip("no tokenizer file")
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     from tokenizers import Tokenizer
     tok = Tokenizer.from_file(path)
     texts = ["hello world", "a " * 600, None]
@@ -163,37 +160,49 @@ def test_tokenize_examples(spark):
         assert r.input_ids == ids[:512] and r.n_tokens == len(ids) and r.truncated == (len(ids) > 512)
 
 
-def test_tokenize_training_set_matches_direct_encoding(spark):
-    path = default_tokenizer_file()
-    if path is None:
-        pytest.skip("no tokenizer file")
-    from tokenizers import Tokenizer
+def _passing_pairs(spark, n, split="train"):
+    """Made-up pairs that pass the training gate."""
+    return spark.range(n).select(
+        F.lit(split).alias("split"), F.lit("Is it good for dry skin?").alias("instruction"), F.lit("").alias("input"),
+        F.concat(F.lit("This serum is gentle on dry skin, says buyer "), "id").alias("output"),
+        *[F.lit(x).alias(x) for x in ("type", "skin_type", "problem", "budget", "product_id", "text")])
+
 
-    from glowpairs.config import DEFAULT, BuildConfig
+def test_training_set_keeps_every_example_unless_capped(spark, tmp_path):
+    from glowpairs.config import BuildConfig
     from glowpairs.plans import training as ptr
-    tok = Tokenizer.from_file(path)
-    # made-up pairs: one too long for the token limit, non-ASCII, gated out, null, and val
-    long_answer = "This serum is gentle on dry skin. " * 120
-    rows = [("train", "Is it good for dry skin?", "", long_answer, "P1"),
-            ("train", "Is it good for oily skin?", "", "Caf\u00e9 cr\u00e8me \u2014 works well for me overall.", "P2"),
-            ("train", "short", "", "too short to pass the gate at all, sadly", "P3"),
-            ("train", "Is it good for all skin?", "", "None skin is what this says, and it leaks.", "P4"),
-            ("train", "Is it good for all skin?", "", None, "P5"),
-            ("val", "Is it good for acne skin?", "", "A validation answer long enough to pass.", "P6")]
-    pairs = spark.createDataFrame(rows, "split string, instruction string, input string, "
-                                        "output string, product_id string").withColumn(
-        "type", F.lit("specific_reasoned_qa"))
-    cfg = BuildConfig(training_cap=10)
-    got = {r.product_id: r for r in ptr.tokenize_training_set(pairs, path, cfg).collect()}
-    texts = {r.product_id: r.text for r in ptr.training_examples(pairs, cfg).collect()
-             if r.split == "train"}
-    assert set(got) == set(texts) == {"P1", "P2"}
-    for pid, text in texts.items():
-        ids = tok.encode(text, add_special_tokens=False).ids
-        r = got[pid]
-        assert r.input_ids == ids[:DEFAULT.max_tokens] and r.n_tokens == len(ids)
-        assert r.truncated == (len(ids) > DEFAULT.max_tokens)
-    assert got["P1"].truncated and not got["P2"].truncated
+    sinks.write_splits(_passing_pairs(spark, 10_050), str(tmp_path / "pairs"))
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    out = str(tmp_path / "out")
+    assert ptr.prepare_training_set(spark, str(tmp_path / "pairs"), path, out=out).count() == 10_050
+    row = spark.read.parquet(f"{out}/train_tokens").first()
+    assert len(row.token_ids) == row.n_tokens and row.input_ids == row.token_ids[:512]
+    assert ptr.training_examples(_passing_pairs(spark, 50), BuildConfig(training_cap=10)).count() == 10
+
+
+@pytest.mark.parametrize("split", ["extra", None])
+def test_a_pair_of_an_unknown_split_is_an_error(spark, tmp_path, split):
+    with pytest.raises(ValueError):
+        sinks.write_splits(_passing_pairs(spark, 3, split), str(tmp_path / "pairs"))
+
+
+def test_files_and_tables_are_parsed_alike(spark, tmp_path):
+    lines = ['{"rating": 4.0, "title": "a"}', ' {"rating": "NaN", "title": "b"} ', '{"rating": "Infinity", "title": "c"}',
+             '{"rating": 1.0, "title": "d"} trailing', '{"rating": 1}] junk', '{"rating": 1}} junk', '[{"rating": 1}, {"rating": 2}]',
+             '{"rating": 1} {"rating": 2}', "", "{"]
+    want = [(4.0, "a"), (None, "b"), (None, "c")] + [(None, None)] * 6
+    (tmp_path / "feed.jsonl").write_text("\n".join(lines))
+    key = lambda r: str(r)
+    table = feeds.parse_review_lines(spark.createDataFrame(list(enumerate(lines)), "line_id long, line string"))
+    for df in (feeds.read_reviews(spark, str(tmp_path / "feed.jsonl")), table):
+        assert sorted([(r.rating, r.title) for r in df.collect()], key=key) == sorted(want, key=key)
+
+
+def test_capped_reviews_come_in_order_with_nulls_last(spark):
+    from glowpairs.operators.reviews import cap_reviews
+    df = spark.createDataFrame([(None,), (3,), (1,), (2,)], "n int")
+    assert [r.n for r in cap_reviews(df, 3, ["n"]).collect()] == [1, 2, 3]
+    assert cap_reviews(df, None).count() == 4
 
 
 def test_inference_prompt(spark):
