@@ -8,12 +8,26 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .words import PieceSplitter, expand, load_tokenizer
 
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 64 << 20
+
+
+def _texts(packed: pa.ChunkedArray) -> pa.Array:
+    reader = zstandard.ZstdDecompressor()
+    return pa.array([reader.decompress(x) if x else b"" for x in packed.to_pylist()], pa.large_binary()
+                    ).cast(pa.large_string())
+
+
+def _vocabulary(slices: list[tuple[pa.Array, list[np.ndarray]]]) -> pa.Array:
+    """The distinct words of a block in binary order, so that a word's rank can stand for it."""
+    found = pa.chunked_array([pieces for pieces, _ in slices], pa.large_string()).unique()
+    return found.take(pc.sort_indices(found))
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
@@ -21,10 +35,11 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     """Token ids of whole texts, encoding each distinct word of the corpus once.
 
     Documents are dealt to blocks of about `block_bytes` of text. A block's distinct words go
-    to the task that owns each word, which encodes it once for all blocks; the ids come back
-    to the blocks as a dictionary, and take the words' places in each text. So words cross the
-    network once per block, not once per occurrence, and a very common word is one row per
-    block. The tokenizer file must be readable under that path on every executor.
+    to the task that owns each word, which encodes it once for all blocks. The ids come back
+    to the blocks with the word's rank in the block's sorted vocabulary, and take the words'
+    places in each text. So words cross the network once per block, not once per occurrence,
+    and a very common word is one row per block. Texts are compressed before they are
+    shuffled. The tokenizer file must be readable under that path on every executor.
 
     Null texts count as empty and have no ids. Repeated rows give repeated results; other
     columns are ignored.
@@ -33,22 +48,18 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = size // block_bytes + 1
-    dealt = docs.select(F.pmod(F.xxhash64(id_col), F.lit(blocks)).alias("block"),
-                        F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")
-                        ).repartition(blocks, "block")
 
-    def words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter, seen = PieceSplitter(tokenizer), {}
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        writer = zstandard.ZstdCompressor()
         for batch in batches:
-            for block in np.unique(batch.column(0).to_numpy()).tolist():
-                known = seen.setdefault(block, set())
-                texts = batch.filter(pa.compute.equal(batch.column(0), block)).column(2)
-                for pieces, _ in splitter.split(texts):
-                    new = list(set(pieces.to_pylist()) - known)
-                    known.update(new)
-                    for at in range(0, len(new), 50_000):
-                        part = new[at:at + 50_000]
-                        yield pa.record_batch({"word": pa.array(part, pa.string()), "block": [block] * len(part)})
+            packed = [writer.compress(x) if x else None for x in batch.column(2).cast(pa.binary()).to_pylist()]
+            yield pa.record_batch({"block": batch.column(0), "doc_id": batch.column(1),
+                                   "packed": pa.array(packed, pa.binary())})
+
+    def words(texts: pa.Table) -> pa.Table:
+        found = _vocabulary(list(PieceSplitter(tokenizer).split(_texts(texts["packed"]))))
+        return pa.table({"word": found.cast(pa.string()), "block": pa.repeat(texts["block"][0], len(found)),
+                         "rank": pa.array(np.arange(len(found), dtype=np.int32))})
 
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, last, ids = load_tokenizer(tokenizer), None, b""
@@ -61,25 +72,30 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                 coded.insert(0, ids)
             if new:
                 last, ids = new[-1], coded[-1]
-            yield pa.record_batch({"block": batch.column(1), "word": batch.column(0),
+            yield pa.record_batch({"block": batch.column(1), "rank": batch.column(2),
                                    "ids": pa.array(coded, pa.binary()).take(found.indices)})
 
     def place(texts: pa.Table, table: pa.Table) -> pa.Table:
-        splitter = PieceSplitter(tokenizer)
-        row = {word: i for i, word in enumerate(table["word"].to_pylist())}
-        coded = table["ids"].to_pylist()
-        sizes = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        starts, values = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(coded), "<u4")
+        slices = list(PieceSplitter(tokenizer).split(_texts(texts["packed"])))
+        vocabulary = _vocabulary(slices)
+        if len(vocabulary) != len(table):
+            raise ValueError(f"{len(table)} encoded words for a block of {len(vocabulary)}")
+        coded = table["ids"].take(pc.sort_indices(table["rank"])).combine_chunks()
+        sizes = pc.binary_length(coded).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+        starts, values = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(coded.to_pylist()), "<u4")
         out = []
-        for chunk in texts["text"].chunks:
-            for pieces, codes in splitter.split(chunk):
-                rows = np.fromiter((row[x] for x in pieces.to_pylist()), np.int64, len(pieces))
-                out += [values[expand(rows[code], sizes, starts)].tobytes() for code in codes]
+        for pieces, codes in slices:
+            rows = pc.index_in(pieces, value_set=vocabulary).to_numpy(zero_copy_only=False)
+            out += [values[expand(rows[code], sizes, starts)].tobytes() for code in codes]
         return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(out, pa.binary())})
 
-    table = (dealt.mapInArrow(words, "word string, block long")
+    block = F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks))
+    dealt = (docs.select(block.alias("block"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+             .mapInArrow(pack, "block long, doc_id long, packed binary")
+             .repartition("block"))
+    table = (dealt.groupBy("block").applyInArrow(words, "word string, block long, rank int")
              .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encode_words, "block long, word string, ids binary"))
+             .mapInArrow(encode_words, "block long, rank int, ids binary"))
     return (dealt.groupBy("block").cogroup(table.groupBy("block"))
             .applyInArrow(place, "doc_id long, ids binary"))
 
