@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
@@ -12,24 +13,65 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from .words import PieceSplitter, expand, load_tokenizer
 
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 48 << 20
+PACKED_BYTES = 1 << 20
+WORDS_HELD = 1_000_000
 
 
-def _texts(packed: pa.ChunkedArray) -> pa.Array:
-    reader = zstandard.ZstdDecompressor()
-    return pa.array([reader.decompress(x) if x else b"" for x in packed.to_pylist()], pa.large_binary()
-                    ).cast(pa.large_string())
+@functools.cache
+def _shared_tokenizer(path: str) -> Tokenizer:
+    """One tokenizer per Python worker: its threads keep their caches after it is dropped."""
+    return load_tokenizer(path)
 
 
-def _vocabulary(slices: list[tuple[pa.Array, list[np.ndarray]]]) -> pa.Array:
+def _slices(packed: pa.ChunkedArray, splitter: PieceSplitter) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Distinct words and word numbers of compressed texts, of which few are unpacked at once."""
+    reader, texts, size = zstandard.ZstdDecompressor(), [], 0
+    for x in packed:
+        data = x.as_py()
+        texts.append(reader.decompress(data) if data else b"")
+        size += len(data or b"")
+        if size >= PACKED_BYTES:
+            yield from splitter.split(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+            texts, size = [], 0
+    yield from splitter.split(pa.array(texts, pa.large_binary()).cast(pa.large_string()))
+
+
+def _vocabulary(words: list[pa.Array]) -> pa.Array:
     """The distinct words of a block in binary order, so that a word's rank can stand for it."""
-    found = pa.chunked_array([pieces for pieces, _ in slices], pa.large_string()).unique()
+    found = pa.chunked_array(words, pa.large_string()).unique()
     return found.take(pc.sort_indices(found))
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Unsigned 32-bit numbers, compressed with all their low bytes first and high bytes last."""
+    return zstandard.ZstdCompressor().compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    flat = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8)
+    return np.ascontiguousarray(flat.reshape(4, -1).T).view("<u4").ravel()
+
+
+def _by_block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """One row per block for encoded words: steps between their ranks, then sizes, then ids."""
+    table = pa.Table.from_batches(held).sort_by([("block", "ascending"), ("rank", "ascending")]).combine_chunks()
+    block, rank = table["block"].to_numpy(), table["rank"].to_numpy()
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(block)]
+    packed = []
+    for a, b in zip(edges, edges[1:]):
+        ids = table["ids"].slice(a, b - a)
+        sizes = pc.binary_length(ids).to_numpy() // 4
+        packed.append(_pack(np.concatenate([np.diff(rank[a:b], prepend=0), sizes,
+                                            np.frombuffer(b"".join(ids.to_pylist()), "<u4")])))
+    return pa.record_batch({"block": pa.array(block[edges[:-1]]), "words": pa.array(np.diff(edges).astype(np.int32)),
+                            "packed": pa.array(packed, pa.binary())})
+
+
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
            block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Token ids of whole texts, encoding each distinct word of the corpus once.
@@ -37,7 +79,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     Documents are dealt to blocks of about `block_bytes` of text. A block's distinct words go
     to the task that owns each word, which encodes it once for all blocks. The ids come back
     to the blocks with the word's rank in the block's sorted vocabulary, and take the words'
-    places in each text. So words cross the network once per block, not once per occurrence,
+    places in each text, packed by block. So words cross the network once per block, not once per occurrence,
     and a very common word is one row per block. Texts are compressed before they are
     shuffled. The tokenizer file must be readable under that path on every executor.
 
@@ -57,12 +99,13 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                                    "packed": pa.array(packed, pa.binary())})
 
     def words(texts: pa.Table) -> pa.Table:
-        found = _vocabulary(list(PieceSplitter(tokenizer).split(_texts(texts["packed"]))))
+        found = _vocabulary([pieces for pieces, _ in _slices(texts["packed"], PieceSplitter(tokenizer))])
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
         return pa.table({"word": found.cast(pa.string()), "block": pa.repeat(texts["block"][0], len(found)),
                          "rank": pa.array(np.arange(len(found), dtype=np.int32))})
 
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, last, ids = load_tokenizer(tokenizer), None, b""
+        model, last, ids, held = _shared_tokenizer(tokenizer), None, b"", []
         for batch in batches:
             found = batch.column(0).dictionary_encode()
             new = found.dictionary.to_pylist()
@@ -72,22 +115,34 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
                 coded.insert(0, ids)
             if new:
                 last, ids = new[-1], coded[-1]
-            yield pa.record_batch({"block": batch.column(1), "rank": batch.column(2),
-                                   "ids": pa.array(coded, pa.binary()).take(found.indices)})
+            held.append(pa.record_batch({"block": batch.column(1), "rank": batch.column(2),
+                                         "ids": pa.array(coded, pa.binary()).take(found.indices)}))
+            if sum(map(len, held)) >= WORDS_HELD:
+                yield _by_block(held)
+                held = []
+        if any(map(len, held)):
+            yield _by_block(held)
 
     def place(texts: pa.Table, table: pa.Table) -> pa.Table:
-        slices = list(PieceSplitter(tokenizer).split(_texts(texts["packed"])))
-        vocabulary = _vocabulary(slices)
-        if len(vocabulary) != len(table):
-            raise ValueError(f"{len(table)} encoded words for a block of {len(vocabulary)}")
-        coded = table["ids"].take(pc.sort_indices(table["rank"])).combine_chunks()
-        sizes = pc.binary_length(coded).to_numpy(zero_copy_only=False).astype(np.int64) // 4
-        starts, values = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(coded.to_pylist()), "<u4")
+        slices = [(pieces, [code.astype(np.int32) for code in codes])
+                  for pieces, codes in _slices(texts["packed"], PieceSplitter(tokenizer))]
+        vocabulary = _vocabulary([pieces for pieces, _ in slices])
+        parts = [np.split(_unpack(x), [n, 2 * n]) for x, n in zip(table["packed"].to_pylist(), table["words"].to_pylist())]
+        ranks, sizes, values = (np.concatenate([np.empty(0, np.uint32), *column]) for column in
+                                ([np.cumsum(steps) for steps, _, _ in parts], [x for _, x, _ in parts],
+                                 [x for _, _, x in parts]))
+        if len(vocabulary) != len(ranks):
+            raise ValueError(f"{len(ranks)} encoded words for a block of {len(vocabulary)}")
+        order, sizes = np.argsort(ranks), sizes.astype(np.int64)
+        starts = (np.cumsum(sizes) - sizes)[order]
+        sizes = sizes[order]
         out = []
         for pieces, codes in slices:
             rows = pc.index_in(pieces, value_set=vocabulary).to_numpy(zero_copy_only=False)
-            out += [values[expand(rows[code], sizes, starts)].tobytes() for code in codes]
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.array(out, pa.binary())})
+            out.append(pa.array([values[expand(rows[code], sizes, starts)].tobytes() for code in codes], pa.binary()))
+        del slices, vocabulary, pieces, codes, rows
+        pa.default_memory_pool().release_unused()
+        return pa.table({"doc_id": texts["doc_id"], "ids": pa.chunked_array(out, pa.binary())})
 
     block = F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks))
     dealt = (docs.select(block.alias("block"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -95,7 +150,7 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
              .repartition("block"))
     table = (dealt.groupBy("block").applyInArrow(words, "word string, block long, rank int")
              .repartition("word").sortWithinPartitions("word")
-             .mapInArrow(encode_words, "block long, rank int, ids binary"))
+             .mapInArrow(encode_words, "block long, words int, packed binary"))
     return (dealt.groupBy("block").cogroup(table.groupBy("block"))
             .applyInArrow(place, "doc_id long, ids binary"))
 
