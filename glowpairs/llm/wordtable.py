@@ -5,7 +5,7 @@ from __future__ import annotations
 import functools
 import hashlib
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,7 +73,8 @@ def _by_block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-           block_bytes: int = BLOCK_BYTES) -> DataFrame:
+           block_bytes: int = BLOCK_BYTES, then: Callable[[pa.Array, pa.Array], pa.Table] | None = None,
+           schema: str = "doc_id long, ids binary") -> DataFrame:
     """Token ids of whole texts, encoding each distinct word of the corpus once.
 
     Documents are dealt to blocks of about `block_bytes` of text. A block's distinct words go
@@ -86,7 +87,9 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
     Null texts count as empty and have no ids. Repeated rows give repeated results; other
     columns are ignored.
 
-    Returns `doc_id, ids`, little-endian unsigned 32-bit numbers.
+    Returns `doc_id, ids`, little-endian unsigned 32-bit numbers. With `then`, returns instead
+    what it makes of some documents' `doc_id` and `ids`, under `schema`. It runs where the ids
+    are placed, so that the ids of a whole block are never held or sent at once.
     """
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = size // block_bytes + 1
@@ -136,14 +139,17 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
         order, sizes = np.argsort(ranks), sizes.astype(np.int64)
         starts = (np.cumsum(sizes) - sizes)[order]
         sizes = sizes[order]
-        out = []
+        doc_ids, done, out = texts["doc_id"].combine_chunks(), 0, []
         for pieces, codes in slices:
             rows = pc.index_in(pieces, value_set=vocabulary).to_numpy(zero_copy_only=False)
-            out.append(pa.array([values[expand(rows[code], sizes, starts)].tobytes() for code in codes], pa.binary()))
-        del slices, vocabulary, pieces, codes, rows
+            ids = pa.array([values[expand(rows[code], sizes, starts)].tobytes() for code in codes], pa.binary())
+            out.append(finish(doc_ids.slice(done, len(ids)), ids))
+            done += len(ids)
+        del slices, vocabulary, pieces, codes, rows, ids
         pa.default_memory_pool().release_unused()
-        return pa.table({"doc_id": texts["doc_id"], "ids": pa.chunked_array(out, pa.binary())})
+        return pa.concat_tables(out)
 
+    finish = then or (lambda doc_id, ids: pa.table({"doc_id": doc_id, "ids": ids}))
     block = F.pmod(F.xxhash64(id_col, text_col), F.lit(blocks))
     dealt = (docs.select(block.alias("block"), F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
              .mapInArrow(pack, "block long, doc_id long, packed binary")
@@ -152,14 +158,14 @@ def encode(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: st
              .repartition("word").sortWithinPartitions("word")
              .mapInArrow(encode_words, "block long, words int, packed binary"))
     return (dealt.groupBy("block").cogroup(table.groupBy("block"))
-            .applyInArrow(place, "doc_id long, ids binary"))
+            .applyInArrow(place, schema))
 
 
 class PieceTable:
     """The bytes and the decimal form of every id of a byte-level tokenizer."""
 
     def __init__(self, path: str):
-        model = load_tokenizer(path)
+        model = _shared_tokenizer(path)
         plain = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
         byte_of = {chr(b): b for b in plain}
         byte_of |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
@@ -180,11 +186,16 @@ class PieceTable:
         return self.join(ids, self.pieces).decode("utf-8", "replace")
 
 
+@functools.cache
+def _shared_pieces(path: str) -> PieceTable:
+    return PieceTable(path)
+
+
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """Texts of `encoded(doc_id, ids)`, special tokens included: `doc_id, text`. Null ids give
     an empty text; bytes that are no UTF-8 become replacement characters."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(tokenizer)
+        table = _shared_pieces(tokenizer)
         for batch in batches:
             texts = [table.text(x or b"") for x in batch.column(1).to_pylist()]
             yield pa.record_batch({"doc_id": batch.column(0), "text": pa.array(texts, pa.string())})
@@ -196,15 +207,16 @@ def encoding_report(spark: SparkSession, base: str, tokenizer: str | None = None
     """Number and digest of each document's token ids, and a digest of the text they decode to."""
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = PieceTable(path)
-        sha = lambda data: hashlib.sha256(data).hexdigest()
-        for batch in batches:
-            ids = batch.column(1).to_pylist()
-            yield pa.record_batch({
-                "doc_id": batch.column(0), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()),
-                "ids_sha256": pa.array([sha(table.join(x, table.decimals)[:-1]) for x in ids], pa.string()),
-                "decoded_sha256": pa.array([sha(table.text(x).encode()) for x in ids], pa.string())})
-
-    return encode(spark.read.parquet(f"{base}/documents.parquet"), path).mapInArrow(
-        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(doc_id: pa.Array, ids: pa.Array) -> pa.Table:
+        table, rows = _shared_pieces(path), []
+        for x in ids:
+            data = x.as_py()
+            rows.append((len(data) // 4, hashlib.sha256(table.join(data, table.decimals)[:-1]).hexdigest(),
+                         hashlib.sha256(table.text(data).encode()).hexdigest()))
+        n_tokens, ids_sha256, decoded_sha256 = zip(*rows) if rows else ((), (), ())
+        return pa.table({"doc_id": doc_id, "n_tokens": pa.array(n_tokens, pa.int64()),
+                         "ids_sha256": pa.array(ids_sha256, pa.string()),
+                         "decoded_sha256": pa.array(decoded_sha256, pa.string())})
+
+    return encode(spark.read.parquet(f"{base}/documents.parquet"), path, then=digest,
+                  schema="doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")

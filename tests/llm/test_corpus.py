@@ -244,6 +244,17 @@ def test_word_table(docs, tokenizer):
     assert wordtable.encode(docs.limit(0), tokenizer).count() == 0
 
 
+def test_encoding_report_matches_the_tokenizer(spark, docs, tokenizer, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    model = words.load_tokenizer(tokenizer)
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = []
+    for i, text in enumerate(TEXTS):
+        ids = model.encode(text or "", add_special_tokens=False).ids
+        expected.append((i, len(ids), sha(",".join(map(str, ids))), sha(model.decode(ids, skip_special_tokens=False))))
+    assert rows(wordtable.encoding_report(spark, str(tmp_path), tokenizer)) == sorted(expected, key=repr)
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_encode_as_the_whole_text(file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
