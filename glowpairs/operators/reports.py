@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..config import PAIR_TYPES
+from ..config import PAIR_TYPES, SPLITS
 from .training import gate_columns, gate_condition
 
 
@@ -125,6 +125,43 @@ def verified_histogram(profiles: DataFrame, bins: int = 30) -> DataFrame:
     return histogram(profiles, "verified_pct", bins)[0]
 
 
+def _items(pairs: DataFrame, report: str, col: str, known: tuple[str, ...] | None = None) -> DataFrame:
+    """Pairs per value of a column; with `known` values, exactly those, with their share."""
+    counts = pairs.groupBy(F.col(col).alias("item")).agg(F.count(F.lit(1)).alias("pairs"))
+    if known is None:
+        return counts.select(F.lit(report).alias("report"), "item", "pairs", F.lit(None).cast("double").alias("pct"))
+    total = pairs.agg(F.count(F.lit(1)).alias("total"))
+    rows = pairs.sparkSession.createDataFrame([(x,) for x in known], "item string")
+    n = F.coalesce("pairs", F.lit(0))
+    # `total` is one row
+    return (rows.join(counts, "item", "left").crossJoin(total)
+            .select(F.lit(report).alias("report"), "item", n.alias("pairs"),
+                    F.when(F.col("total") > 0, n / F.col("total") * 100).alias("pct")))
+
+
+def dataset_report(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """All figures of a dataset in one table: pairs per type, split, skin type and budget, and
+    the histograms of answer length, mean rating, review count and verified share.
+
+    `pairs` and `profiles` are read several times, so both should be written tables.
+    """
+    parts = [_items(pairs, "type", "type", PAIR_TYPES), _items(pairs, "split", "split", SPLITS),
+             _items(pairs.where(F.col("skin_type").isNotNull()), "skin_type", "skin_type"),
+             _items(pairs, "budget", "budget")]
+    for report, count, hist, center in (
+            ("output_words", "pairs", output_length_histogram(pairs), "median_words"),
+            ("rating", "products", rating_histogram(profiles), "mean_rating"),
+            ("review_count", "products", review_count_histogram(profiles), None),
+            ("verified_pct", "products", verified_histogram(profiles), None)):
+        parts.append(hist.select(
+            F.lit(report).alias("report"), F.col("bin").cast("string").alias("item"), F.col("count").alias(count),
+            "lo", "hi", (F.col(center) if center else F.lit(None).cast("double")).alias("center")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out.select("report", "item", "pairs", "pct", "products", "lo", "hi", "center")
+
+
 def approx_output_length_median(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Exact count and an approximate median (rank error about 1/accuracy) of answer words,
     from one mergeable sketch per task."""

@@ -63,13 +63,18 @@ def survivor_order(df: DataFrame, key: tuple[str, ...]) -> list[Column]:
 
 
 def dedup_reviews(df: DataFrame, key: tuple[str, ...] = REVIEW_KEY) -> DataFrame:
-    """One row per key, all of its columns from one input row (see module docstring)."""
-    carried = [c for c in df.columns if c not in key]
+    """One row per key, all of its columns from one input row (see module docstring).
+
+    Clean text is grouped by its 128-bit digest, so that no sort compares whole texts.
+    """
+    group = [c for c in key if c != "clean_text"]
+    digest = [F.unhex(F.md5("clean_text")).alias("__digest")] if "clean_text" in key else []
+    carried = [c for c in df.columns if c not in group]
     order = survivor_order(df, key)
     fields = [o.alias(f"__o{i}") for i, o in enumerate(order)] + [F.col(c) for c in carried]
     best = F.max(F.struct(*fields)).alias("__best")
-    return (df.groupBy(*key).agg(best)
-            .select(*key, *[F.col("__best").getField(c).alias(c) for c in carried])
+    return (df.groupBy(*group, *digest).agg(best)
+            .select(*group, *[F.col("__best").getField(c).alias(c) for c in carried])
             .select(*df.columns))
 
 

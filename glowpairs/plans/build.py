@@ -276,16 +276,40 @@ def upsert_product_pairs(spark: SparkSession, history: DataFrame, batch: DataFra
     the folders says where it lies until they are replaced. A call after an interruption
     first finishes that replacement, so no unaffected product is lost.
     """
+    affected = (rev.resolve_product_id(batch).select("product_id")
+                .where(F.col("product_id").isNotNull() & (F.col("product_id") != "")).distinct())
+    return _replace_products(spark, affected, history.unionByName(batch, allowMissingColumns=True),
+                             catalog, out, cfg, work)
+
+
+def withdraw_reviewers(spark: SparkSession, reviews: DataFrame, withdrawn: DataFrame,
+                       catalog: DataFrame | None, out: str, cfg: BuildConfig = DEFAULT,
+                       work: str | None = None) -> DataFrame:
+    """Take the reviews of the people in `withdrawn` (user_id) out of the split folders.
+
+    Products that had such a review are rebuilt from the others in `reviews`, or lose their
+    pairs if too few are left; other products' rows are kept as they are. A text that someone
+    else also delivered for the product stays. Reviews without a user_id are never withdrawn.
+    Applying the same list again changes nothing, and an interrupted call is finished by the
+    next one, as for `upsert_product_pairs`.
+    """
+    users = withdrawn.select("user_id").where(F.col("user_id").isNotNull()).distinct()
+    affected = (rev.resolve_product_id(reviews).select("product_id", "user_id")
+                .where(F.col("user_id").isNotNull() & (F.col("product_id") != ""))
+                .join(users, "user_id", "left_semi").select("product_id").distinct())
+    return _replace_products(spark, affected, reviews.join(users, "user_id", "left_anti"), catalog, out, cfg, work)
+
+
+def _replace_products(spark: SparkSession, affected: DataFrame, reviews: DataFrame, catalog: DataFrame | None,
+                      out: str, cfg: BuildConfig, work: str | None) -> DataFrame:
+    """Rebuild the affected products from `reviews` and replace their pairs under `out`."""
     work = f"{work or f'{out}/_upsert'}/{uuid.uuid4().hex[:12]}"
     note = f"{out}/pending.note"
     if unfinished := storage.read_marker(spark, note):
         sinks.write_splits(spark.read.parquet(unfinished), out)
         storage.write_marker(spark, note)
-    affected = (rev.resolve_product_id(batch).select("product_id")
-                .where(F.col("product_id").isNotNull() & (F.col("product_id") != "")).distinct())
     affected = storage.materialize(affected, f"{work}/affected")
-    reviews = rev.resolve_product_id(history.unionByName(batch, allowMissingColumns=True))
-    touched = reviews.join(affected, "product_id", "left_semi").drop("product_id")
+    touched = rev.resolve_product_id(reviews).join(affected, "product_id", "left_semi").drop("product_id")
     new_pairs = storage.materialize(build_dataset(touched, catalog, cfg), f"{work}/new_pairs")
     old = sinks.read_splits(spark, out)
     kept = old.join(affected, "product_id", "left_anti")
@@ -296,4 +320,4 @@ def upsert_product_pairs(spark: SparkSession, history: DataFrame, batch: DataFra
     return sinks.read_splits(spark, out)
 
 
-__all__ = ["build_dataset", "run", "stage_funnel", "upsert_product_pairs", "SPLITS"]
+__all__ = ["build_dataset", "run", "stage_funnel", "upsert_product_pairs", "withdraw_reviewers", "SPLITS"]

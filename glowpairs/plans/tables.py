@@ -8,13 +8,17 @@ session's checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, SPLITS
+from ..operators import audit
 from ..operators import catalog as cat
 from ..operators import pairs as pr
 from ..operators import profile as pf
+from ..operators import recommend as rc
 from ..operators import reports as rp
 from ..operators import reviews as rev
 from ..operators import split as sp
@@ -25,11 +29,15 @@ from ..schemas import PAIR_NAMES, REVIEW_SCHEMA
 from ..sources import feeds
 from ..sources import splits as sinks
 from . import build as bd
+from . import landing
 from . import storage
 from . import training as ptr
 from .training import publish_preview_profile as _publish
 
 
+log = logging.getLogger(__name__)
+
+
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base}/{name}.parquet")
 
@@ -375,6 +383,34 @@ def verified_histogram(spark: SparkSession, base: str) -> DataFrame:
     return rp.verified_histogram(_profile_values(spark, base))
 
 
+def dataset_report(spark: SparkSession, base: str) -> DataFrame:
+    """Write the report table, log pairs per type and per split, and return the table."""
+    report = storage.materialize(rp.dataset_report(_qa(spark, base), _profile_values(spark, base)),
+                                 storage.scratch_path(spark, "dataset-report"))
+    for row in report.where(F.col("report").isin("type", "split")).collect():
+        log.info("%s %s: %s pairs", row.report, row.item, row.pairs)
+    return report
+
+
+# -- audits and answers ----------------------------------------------------------------
+
+def audit_answers(spark: SparkSession, base: str) -> DataFrame:
+    # read for the counts and for the quotes, so cleaned once
+    clean = storage.materialize(_clean(spark, base).select("product_id", "clean_text", "rating"),
+                                storage.scratch_path(spark, "audited-reviews"))
+    return audit.audit_answers(_qa(spark, base), clean)
+
+
+def explain_missing_products(spark: SparkSession, base: str) -> DataFrame:
+    return audit.explain_missing_products(resolve_product_id(spark, base), _clean(spark, base),
+                                          raw_catalog(spark, base))
+
+
+def recommend_products(spark: SparkSession, base: str) -> DataFrame:
+    usable = rev.usable_reviews(raw_reviews(spark, base, arrival=False))
+    return rc.recommend_products(table(spark, base, "user_questions"), usable, _catalog(spark, base))
+
+
 # -- raw feeds -------------------------------------------------------------------------
 
 def _feed(spark, base, feed):
@@ -390,7 +426,11 @@ def read_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def validate_review_feed(spark: SparkSession, base: str) -> DataFrame:
-    return feeds.validate_feed_lines(table(spark, base, "feed_lines"))
+    return landing.validate_feeds(table(spark, base, "feed_lines"), storage.scratch_path(spark, "validated-feeds"))
+
+
+def load_raw_feeds(spark: SparkSession, base: str) -> DataFrame:
+    return landing.load_raw_feeds(table(spark, base, "feed_lines"), storage.scratch_path(spark, "raw-feeds"))
 
 
 def quarantine_report(spark: SparkSession, base: str) -> DataFrame:

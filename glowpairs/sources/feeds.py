@@ -133,19 +133,19 @@ def judge_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line")
 
 
 FEED_SCHEMAS = {"reviews": REVIEW_SCHEMA, "meta": CATALOG_SCHEMA}
+VERDICT_COLUMNS = ("line_id", "feed", "parsed", "ok", "bad_fields", "unknown_fields")
 
 
-def _judge_feeds(feed_lines: DataFrame, *cols: str) -> DataFrame:
-    parts = []
-    for feed, schema in FEED_SCHEMAS.items():
-        parts.append(judge_lines(feed_lines.where(F.col("feed") == feed), schema).select(*cols))
+def judge_feeds(feed_lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Judge every line of both feeds against its own schema (reviews or meta)."""
+    parts = [judge_lines(feed_lines.where(F.col("feed") == feed), schema, line_col)
+             for feed, schema in FEED_SCHEMAS.items()]
     return parts[0].unionByName(parts[1])
 
 
 def validate_feed_lines(feed_lines: DataFrame) -> DataFrame:
-    """Judge every line of both feeds against its own schema (reviews or meta)."""
-    return _judge_feeds(feed_lines, "line_id", "feed", "parsed", "ok", "bad_fields",
-                        "unknown_fields")
+    """Whether each line of both feeds parses, its unusable fields and its unknown keys."""
+    return judge_feeds(feed_lines).select(*VERDICT_COLUMNS)
 
 
 def quarantine_report(feed_lines: DataFrame) -> DataFrame:
@@ -159,8 +159,7 @@ def quarantine_report(feed_lines: DataFrame) -> DataFrame:
     counts both. A file holding most of the lines costs one small buffer per task, and each
     file's list holds at most one entry per schema field.
     """
-    judged = _judge_feeds(feed_lines, "feed", "file_name", "line", "parsed", "ok",
-                          "bad_fields", "unknown_fields")
+    judged = judge_feeds(feed_lines)
     blank = is_blank(F.col("line"))
     flags = judged.select(
         "feed", "file_name",

@@ -17,10 +17,9 @@ version and rewrites its own partition with the same rows. The state lives under
 query's checkpoint and has as many partitions as `spark.sql.shuffle.partitions` when the
 query first starts; a large stream wants the RocksDB state store provider.
 
-The profile table is kept as one snapshot per micro-batch: the previous snapshot plus
-the counts of the batch's newly accepted records, merged by a full outer join on the
-product id. The latest snapshot is the current profile table; only products with new
-records change between snapshots.
+The profile table is kept as changes: each micro-batch writes the counts of its newly
+accepted records for the products that have any, and readers add them up. Now and then the
+totals so far are written too, so that readers need only the changes since.
 """
 
 from __future__ import annotations
@@ -79,37 +78,38 @@ def _profile_delta(accepted: DataFrame) -> DataFrame:
         F.max("arrived_at").alias("last_arrival"))
 
 
-def _latest_snapshot(spark: SparkSession, profile_table: str, before: int) -> DataFrame | None:
-    names = storage.list_files(spark, profile_table)
-    ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-    ids = [i for i in ids if i < before and storage.exists(
-        spark, f"{profile_table}/batch_id={i}/_SUCCESS")]
-    if not ids:
-        return None
-    return spark.read.parquet(f"{profile_table}/batch_id={ids[-1]}")
-
-
 SNAPSHOT_COLUMNS = ("product_id", "review_count", "verified_count", "pos_count", "neg_count",
                     "rating_sum", "last_arrival")
+COMPACT_EVERY = 50
+
+
+def _written_batches(spark: SparkSession, folder: str) -> list[int]:
+    """Batches whose partition of a table is complete, in order."""
+    ids = [int(n.split("=", 1)[1]) for n in storage.list_files(spark, folder) if n.startswith("batch_id=")]
+    return sorted(i for i in ids if storage.exists(spark, f"{folder}/batch_id={i}/_SUCCESS"))
+
+
+def _totals(spark: SparkSession, profile_table: str, batch_id: int | None = None) -> DataFrame | None:
+    """Per-product sums up to a batch: the last totals written before it and all later changes."""
+    earlier = [i for i in _written_batches(spark, f"{profile_table}/totals") if batch_id is None or i < batch_id]
+    start = earlier[-1] if earlier else -1
+    paths = [f"{profile_table}/totals/batch_id={start}"] if earlier else []
+    paths += [f"{profile_table}/changes/batch_id={i}" for i in _written_batches(spark, f"{profile_table}/changes")
+              if i > start and (batch_id is None or i <= batch_id)]
+    if not paths:
+        return None
+    sums = [F.sum(c).alias(c) for c in SNAPSHOT_COLUMNS[1:-1]]
+    return spark.read.parquet(*paths).groupBy("product_id").agg(*sums, F.max("last_arrival").alias("last_arrival"))
 
 
-def upsert_profiles(spark: SparkSession, accepted: DataFrame, batch_id: int,
-                    profile_table: str) -> None:
-    delta = _profile_delta(accepted)
-    prev = _latest_snapshot(spark, profile_table, batch_id)
-    if prev is None:
-        snap = delta
-    else:
-        j = prev.alias("p").join(delta.alias("d"), "product_id", "full_outer")
-        add = {c: (F.coalesce(F.col(f"p.{c}"), F.lit(0)) + F.coalesce(F.col(f"d.{c}"), F.lit(0)))
-               for c in ("review_count", "verified_count", "pos_count", "neg_count")}
-        snap = j.select(
-            "product_id", *[v.cast("long").alias(k) for k, v in add.items()],
-            (F.coalesce(F.col("p.rating_sum"), F.lit(0.0))
-             + F.coalesce(F.col("d.rating_sum"), F.lit(0.0))).alias("rating_sum"),
-            F.greatest(F.col("p.last_arrival"), F.col("d.last_arrival")).alias("last_arrival"))
-    snap.select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(
-        f"{profile_table}/batch_id={batch_id}")
+def upsert_profiles(spark: SparkSession, accepted: DataFrame, batch_id: int, profile_table: str,
+                    compact_every: int = COMPACT_EVERY) -> None:
+    """Write the changes of one micro-batch and, every `compact_every` batches, new totals."""
+    _profile_delta(accepted).select(*SNAPSHOT_COLUMNS).write.mode("overwrite").parquet(
+        f"{profile_table}/changes/batch_id={batch_id}")
+    if (batch_id + 1) % compact_every == 0:
+        _totals(spark, profile_table, batch_id).write.mode("overwrite").parquet(
+            f"{profile_table}/totals/batch_id={batch_id}")
 
 
 def stream_clean_reviews(reviews: DataFrame, clean_table: str, checkpoint: str,
@@ -135,8 +135,8 @@ def read_clean_table(spark: SparkSession, clean_table: str) -> DataFrame:
 
 
 def read_profiles(spark: SparkSession, profile_table: str) -> DataFrame:
-    """The current profile table: the latest complete snapshot."""
-    snap = _latest_snapshot(spark, profile_table, 1 << 62)
+    """The current profile table: one row per product with an accepted review."""
+    snap = _totals(spark, profile_table)
     if snap is None:
         return spark.createDataFrame([], "product_id string, review_count bigint, "
                                          "verified_count bigint, pos_count bigint, neg_count bigint, "
