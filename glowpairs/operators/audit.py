@@ -17,6 +17,13 @@ CLAIM_PATTERNS: dict[str, str] = {
     "quote": r"“([^”]*)”",
 }
 
+# The same for answers written with the default templates. Their quotes stand between straight
+# marks, which reviews use too, so quotes are left out.
+BUILD_CLAIM_PATTERNS: dict[str, str] = {
+    "rating": r"([0-9]+\.[0-9]) of 5",
+    "review_count": r" of 5(?: after|,) ([0-9]+) reviews",
+}
+
 
 def _labelled(stated: Column, claim: str) -> Column:
     return F.transform(stated, lambda s: F.struct(F.lit(claim).alias("claim"), s.alias("stated")))

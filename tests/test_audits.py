@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from glowpairs.operators import audit, recommend
 from glowpairs.operators.reports import dataset_report
-from glowpairs.operators.reviews import dedup_reviews
+from glowpairs.operators.reviews import clean_reviews, dedup_reviews
 from glowpairs.plans import build as bd
 from glowpairs.plans import landing, storage
 from glowpairs.schemas import PAIR_NAMES, REVIEW_SCHEMA
@@ -38,6 +38,17 @@ def test_answers_are_checked_against_the_reviews_of_their_product(spark):
         ("R", "quote", "soft", 1, 0, 0, False)], key=repr)
 
 
+def test_the_ratings_and_counts_of_built_answers_hold(spark):
+    reviews = spark.createDataFrame(
+        [(float(rating), "t", f"{FILLER} review {i}", "[]", p, p, None, i, i, True)
+         for p, rating in (("P", 5), ("Q", 3), ("R", 1)) for i in range(5 + rating)], REVIEW_SCHEMA)
+    clean = clean_reviews(reviews)
+    found = rows(audit.audit_answers(bd.build_dataset(reviews), clean, audit.BUILD_CLAIM_PATTERNS))
+    assert [(r[0], r[1], r[2], r[6]) for r in found] == [
+        ("P", "rating", "5.0", True), ("P", "review_count", "10", True), ("Q", "rating", "3.0", True),
+        ("Q", "review_count", "8", True), ("R", "rating", "1.0", True), ("R", "review_count", "6", True)]
+
+
 def test_missing_products_name_the_first_step_that_loses_them(spark):
     reviews = spark.createDataFrame(
         [("A", "A", "x"), ("A", "A", "x"), ("B", "B", "x"), ("C", "C", "x"), ("D", "D", "x"), ("E", "E", "x"),
