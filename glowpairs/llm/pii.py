@@ -5,6 +5,7 @@ Everything here is built from Spark's own functions, so it runs inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,8 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 KINDS = [*PATTERNS, "term"]
+#: A run of letters with no letter or digit beside it.
+WORD = r"(?<![\p{L}\p{N}])\p{L}{2,}+(?![\p{L}\p{N}])"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -46,10 +49,10 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def find_all(text: Column, pattern: str, kind: int) -> Column:
+def find_all(text: Column, pattern: Column, kind: int) -> Column:
     """Spans of all matches, in code points: the text between matches gives the positions."""
     between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
     def step(state: Column, pair: Column) -> Column:
@@ -69,82 +72,155 @@ def base_spans(text: Column) -> Column:
     parts = []
     for k, (kind, pattern) in enumerate(PATTERNS.items()):
         valid = partial(_valid, kind)
-        spans = F.filter(find_all(text, pattern, k), lambda x: valid(x["value"]))
+        spans = F.filter(find_all(text, F.lit(pattern), k), lambda x: valid(x["value"]))
         likely = {"email": text.contains("@"), "phone": text.contains("+")}.get(kind, text.rlike("[0-9]"))
         parts.append(F.when(likely, spans).otherwise(F.array().cast(SPAN)))
     return F.array_sort(F.concat(*parts))
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                       window: int = 80, min_contexts: int = 3,
-                       min_disclosure: float = 0.5) -> DataFrame:
-    """Spans of personal data in each text, and of nearby words that disclose it.
+def _replace(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
+    """The text with `label(state, span)` for each span; `state.at` is where the last one ended."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(state: Column, s: Column) -> Column:
+        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
+        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
+                        F.concat(state["parts"], F.array(gap, label(state, s))).alias("parts"))
+
+    done = F.aggregate(spans, start, step, lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+    return F.when(F.size(spans) > 0, done).otherwise(text)
+
+
+def _blank(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of its spans, so that all other places stay the same."""
+    return _replace(text, spans, lambda state, s: F.repeat(
+        F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], state["at"]), F.lit(0))))
+
+
+def _sketch(words: Column) -> Column:
+    """Four smallest hashes of word pairs. Texts that are alike have one of them in common."""
+    pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
+    orders = (0, -1, 0x5555555555555555, 0x3333333333333333)
+    return F.transform(F.array(pairs), lambda h: F.array(*[
+        F.array_min(F.transform(h, lambda x, k=k: x.bitwiseXOR(F.lit(k).cast("long")))) for k in orders]))[0]
+
 
-    The protected values are those that the patterns find. A word within `window` characters
-    of one discloses it if knowing the word makes the value likely: of all documents that have
-    the word anywhere, at least `min_disclosure` have it beside that value, in at least
-    `min_contexts` different surroundings, so that copies of one text are no evidence. Such
-    words are reported as kind `term` beside that value.
+def disclosing_words(based: DataFrame, everywhere: DataFrame, min_disclosure: float = 0.5,
+                     max_chance: float = 0.25) -> DataFrame:
+    """`term`: the words that give away a protected value, by how they occur together.
+
+    `based` has a row per text: `key, length, sketch`, and for texts with protected values
+    `near` (the values with the text around them) and `words`. `everywhere` has the number of
+    `documents` of each `term`. See `find_personal_data` for the rule.
+    """
+    spark = based.sparkSession
+    # Of texts that are alike, the one with the smallest key counts as evidence.
+    firsts = (based.select("key", F.posexplode("sketch").alias("k", "hash"))
+              .groupBy("k", "hash").agg(F.min("key").alias("key"))
+              .groupBy("key").agg(F.count("*").alias("n")).where("n = 4").select("key", F.lit(1).alias("first")))
+    marked = based.select("key", "length").dropDuplicates(["key"]).join(firsts, "key", "left").na.fill(0, ["first"])
+    total = marked.agg(F.sum(F.col("length") * F.col("first")).alias("total"))
+    holding = materialize(
+        based.where("size(near) > 0").dropDuplicates(["key"])
+        .select("key", F.explode(F.array_distinct(F.transform("near", lambda n: n["value"]))).alias("value"))
+        .join(marked, "key"), scratch_path(spark, "holding"))
+    values = holding.groupBy("value").agg(
+        F.count("*").alias("holders"), F.greatest(F.sum("first"), F.lit(1)).alias("texts"),
+        F.greatest(F.sum(F.col("length") * F.col("first")), F.max("length")).alias("reach"))
+
+    closest = (based.select(F.explode("near").alias("n")).select("n.*")
+               .withColumn("t", F.explode(find_all(F.col("around"), F.lit(WORD), 4)))
+               .select("value", F.lower("t.value").alias("term"), (F.col("from") + F.col("t.start")).alias("a"),
+                       (F.col("from") + F.col("t.end")).alias("b"), "from", "to", "start", "end", "length")
+               .where("(a > from or from = 0) and (b < to or to >= length)")
+               .groupBy("term", "value")
+               .agg(F.min(F.greatest(F.col("start") - F.col("a"), F.col("b") - F.col("end"))).alias("distance")))
+    # A value in few documents can't be in half of a common word's, so such pairs aren't made.
+    repeated = holding.join(values.where("holders > 1").select("value", "holders"), "value")
+    words = (based.where("size(near) > 0").dropDuplicates(["key"])
+             .join(repeated.select("key").distinct(), "key", "left_semi")
+             .select("key", F.explode("words").alias("term")).join(everywhere, "term"))
+    together = (words.join(repeated, "key").where(F.col("documents") * min_disclosure <= F.col("holders"))
+                .groupBy("term", "value").agg(F.count("*").alias("together"), F.sum("first").alias("evidence")))
+
+    # How many words are at most about as frequent: any of them could have stood there.
+    size = F.floor(F.log2("documents"))
+    sizes = everywhere.groupBy(size.alias("size")).agg(F.count("*").alias("n"))
+    rivals = (sizes.select("size").join(F.broadcast(sizes.select(F.col("size").alias("below"), "n")),
+                                        F.col("below") <= F.col("size"))
+              .groupBy("size").agg(F.sum("n").alias("rivals")))
+    pairs = (closest.join(together, ["term", "value"], "full").na.fill(1, ["together"])
+             .join(everywhere, "term").where(F.col("together") >= min_disclosure * F.col("documents"))
+             .join(values, "value").withColumn("size", size)
+             .join(F.broadcast(rivals), "size").crossJoin(F.broadcast(total)))
+    choices = F.col("documents") - F.col("together") + 1
+    anywhere = F.pow(choices * F.col("reach") / F.col("total"), F.greatest(F.coalesce("evidence", F.lit(1)), F.lit(1)))
+    beside = choices * 2 * F.col("distance") * F.col("texts") / F.col("total")
+    return (pairs.where(F.col("rivals") * F.least(anywhere, beside) <= max_chance)
+            .select("term").distinct())
+
+
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       window: int = 80, min_disclosure: float = 0.5,
+                       max_chance: float = 0.25) -> DataFrame:
+    """Spans of personal data in each text, and of words that disclose it, wherever they stand.
+
+    The protected values are those that the patterns find. A word discloses one if knowing the
+    word makes the value likely: of all documents that have the word, at least `min_disclosure`
+    have the value too. Rare words meet that by accident, so the score is smoothed by chance:
+    were all words dealt out at random, at most `max_chance` words as rare as this one would
+    share so many texts with the value, or stand so close to it (within `window` characters).
+    So a name right beside an address is found if both occur once, and a name far from it if
+    they share several texts. Texts that are alike count once as evidence. Disclosing words
+    are reported as kind `term` at each of their places in all texts.
 
     Document frequencies are counted over all whole texts, one partial count per task. Null
-    texts count as empty; rows with a null id are left out; rows that repeat an id get the
-    word spans of all of them. Other columns of `docs` are ignored.
+    texts count as empty; rows with a null id are left out; rows that repeat an id each get
+    the spans of their own text. Other columns of `docs` are ignored.
 
     Returns `doc_id, spans`, the spans ordered by place with `start` and `end` in code points.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    texts = texts.where("doc_id is not null")
-    found = F.transform(F.col("spans"), lambda s: F.struct(
-        s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end"),
-        s["value"].alias("value"),
-        F.greatest(s["start"] - window, F.lit(0)).alias("from")))
-    near = F.transform(F.col("found"), lambda s: F.struct(
+    texts = texts.where("doc_id is not null").select(F.struct("doc_id", F.xxhash64("text").alias("digest")).alias("key"), "text")
+    once = lambda df, name, column: df.withColumn(name, F.explode(F.array(column)))
+    lowered = lambda words: F.array_distinct(F.transform(words, F.lower))
+    found = once(texts, "spans", base_spans(F.col("text")))
+    found = once(found, "rest", F.when(F.size("spans") > 0, _blank(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
+    found = once(found, "all", F.regexp_extract_all("rest", F.lit(WORD), F.lit(0)))
+    length = F.length("text")
+    near = F.transform("spans", lambda s: F.struct(
         F.lower(s["value"]).alias("value"), s["start"].alias("start"), s["end"].alias("end"),
-        s["from"].alias("from"),
-        F.substring(F.col("text"), s["from"] + 1, s["end"] - s["from"] + window).alias("around")))
+        F.greatest(s["start"] - window, F.lit(0)).alias("from"), (s["end"] + window).alias("to"), length.alias("length"),
+        F.substring(F.col("rest"), F.greatest(s["start"] - window, F.lit(0)) + 1,
+                    s["end"] + window - F.greatest(s["start"] - window, F.lit(0))).alias("around")))
     based = materialize(
-        texts.select("doc_id", "text", F.explode(F.array(base_spans(F.col("text")))).alias("spans"))
-        .withColumn("found", found).select("doc_id", "spans", near.alias("near")),
+        found.select("key", "spans", length.alias("length"), _sketch(F.col("all")).alias("sketch"), near.alias("near"),
+                     F.when(F.size("spans") > 0, lowered(F.col("all"))).alias("words")),
         scratch_path(spark, "personal-data"))
-
-    word = r"(?<![\p{L}\p{N}])\p{L}{2,}+(?![\p{L}\p{N}])"
-    beside = (based.select("doc_id", F.explode("near").alias("n"))
-              .select("doc_id", "n.*").withColumn("t", F.explode(find_all(F.col("around"), word, 4)))
-              .select("doc_id", "value", F.xxhash64("around").alias("context"),
-                      F.lower("t.value").alias("term"), (F.col("from") + F.col("t.start")).alias("start"),
-                      (F.col("from") + F.col("t.end")).alias("end"), F.col("start").alias("at"),
-                      F.col("end").alias("until"))
-              .where("end <= at or start >= until"))
-    joint = (beside.groupBy("term", "value")
-             .agg(F.approx_count_distinct("context").alias("contexts"),
-                  F.approx_count_distinct("doc_id", 0.02).alias("together"))
-             .where(F.col("contexts") >= min_contexts))
-    everywhere = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-                  .groupBy("term").agg(F.count("*").alias("documents")))
-    telling = (joint.join(everywhere, "term")
-               .where(F.col("together") >= min_disclosure * F.col("documents")).select("term", "value"))
-    extra = (beside.join(telling, ["term", "value"], "left_semi")
-             .select("doc_id", F.struct("start", F.lit(4).alias("kind"), "end", F.col("term").alias("value"))
-                     .alias("span")).groupBy("doc_id").agg(F.collect_set("span").alias("terms")))
-    return based.join(extra, "doc_id", "left").select(
-        "doc_id", F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
+    everywhere = materialize(
+        found.select(F.explode(lowered(F.col("all"))).alias("term")).groupBy("term").agg(F.count("*").alias("documents")),
+        scratch_path(spark, "words"))
+    telling = materialize(disclosing_words(based, everywhere, min_disclosure, max_chance), scratch_path(spark, "disclosing"))
+
+    forms = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
+    named = materialize(
+        texts.select("key", F.explode(forms).alias("form")).withColumn("term", F.lower("form"))
+        .join(telling, "term", "left_semi").groupBy("key").agg(F.collect_set("form").alias("forms")),
+        scratch_path(spark, "named"))
+    either = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("forms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
+    extra = once(once(texts.join(named, "key"), "spans", base_spans(F.col("text"))), "rest", _blank(F.col("text"), F.col("spans")))
+    extra = (extra.select("key", find_all(F.col("rest"), either, 4).alias("terms")).dropDuplicates(["key"])
+             .select("key", F.transform("terms", lambda s: s.withField("value", F.lower(s["value"]))).alias("terms")))
+    return based.select("key", "spans").join(extra, "key", "left").select(
+        "key.doc_id", F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlaps are masked once."""
     label = lambda kind: F.element_at(F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS]), kind + 1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        piece = F.array(F.substring(text, state["at"] + 1, s["start"] - state["at"]), label(s["kind"]))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], F.concat(state["parts"], piece))
-                        .otherwise(state["parts"]).alias("parts"))
-
-    done = F.aggregate(spans, start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, done).otherwise(text)
+    return _replace(text, spans, lambda state, s: F.when(s["start"] >= state["at"], label(s["kind"])).otherwise(""))
 
 
 def _listed(spans: Column) -> Column:

@@ -174,6 +174,23 @@ def test_words_that_disclose_a_protected_value(spark):
     assert all(len(r.spans) == 1 for r in pii.find_personal_data(copies).collect())
 
 
+@pytest.mark.parametrize("planted", [1, 2])
+def test_names_beside_rare_values_disclose_them_everywhere(spark, planted):
+    # Made up: a name beside an address, in one or two documents, and once more without it.
+    texts = [f"{prose(60, i)} {prose(60, 500 + i)}" for i in range(200)]
+    for i in range(planted):
+        texts[i] = f"{prose(60, i)} Quimbel zed@mail.example {prose(60, 500 + i)} quimbel {prose(9, 900 + i)}"
+    texts[50] += " QUIMBEL"
+    # Two documents share a name and a number, far from each other.
+    for i in (100, 101):
+        texts[i] = f"{prose(9, i)} Vandrosk {prose(90, 700 + i)} +1 505 555 0142 {prose(30, 800 + i)}"
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in pii.find_personal_data(frame).collect()}
+    terms = [(i, texts[i][s.start:s.end]) for i in found for s in found[i] if pii.KINDS[s.kind] == "term"]
+    want = [(i, w) for i in range(planted) for w in ("Quimbel", "quimbel")] + [(50, "QUIMBEL")]
+    assert sorted(terms) == sorted(want + [(100, "Vandrosk"), (101, "Vandrosk")])
+
+
 def test_packing(docs, tokenizer):
     model = words.load_tokenizer(tokenizer)
     found = packing.pack_documents(docs, tokenizer, end_id=2).collect()
