@@ -98,6 +98,16 @@ def _blank(text: Column, spans: Column) -> Column:
         F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], state["at"]), F.lit(0))))
 
 
+def _pieces(text: Column, size: int = 512) -> Column:
+    """`at, piece`: the text in pieces of about `size` characters that cut no word."""
+    parts = F.regexp_extract_all(text, F.lit(r"(?s).{1,%d}[\p{L}\p{N}]*+" % size), F.lit(0))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,piece:string>>").alias("pieces"))
+    return F.aggregate(parts, start, lambda state, part: F.struct(
+        (state["at"] + F.length(part)).alias("at"),
+        F.concat(state["pieces"], F.array(F.struct(state["at"].alias("at"), part.alias("piece")))).alias("pieces")),
+        lambda state: state["pieces"])
+
+
 def _sketch(words: Column) -> Column:
     """Four smallest hashes of word pairs. Texts that are alike have one of them in common."""
     pairs = F.transform(words, lambda w, i: F.xxhash64(w, F.get(words, i + 1)))
@@ -204,17 +214,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         scratch_path(spark, "words"))
     telling = materialize(disclosing_words(based, everywhere, min_disclosure, max_chance), scratch_path(spark, "disclosing"))
 
-    forms = F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    named = materialize(
-        texts.select("key", F.explode(forms).alias("form")).withColumn("term", F.lower("form"))
-        .join(telling, "term", "left_semi").groupBy("key").agg(F.collect_set("form").alias("forms")),
-        scratch_path(spark, "named"))
-    either = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("forms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
-    extra = once(once(texts.join(named, "key"), "spans", base_spans(F.col("text"))), "rest", _blank(F.col("text"), F.col("spans")))
-    extra = (extra.select("key", find_all(F.col("rest"), either, 4).alias("terms")).dropDuplicates(["key"])
-             .select("key", F.transform("terms", lambda s: s.withField("value", F.lower(s["value"]))).alias("terms")))
+    # Words leave their texts with their places, so that no text is shuffled.
+    placed = (texts.select("key", F.explode(_pieces(F.col("text"))).alias("p"))
+              .select("key", F.col("p.at").alias("at"), F.explode(find_all(F.col("p.piece"), F.lit(WORD), 4)).alias("t"))
+              .select("key", F.lower("t.value").alias("term"), (F.col("at") + F.col("t.start")).alias("start"),
+                      (F.col("at") + F.col("t.end")).alias("end")))
+    extra = (placed.join(telling, "term", "left_semi")
+             .select("key", F.struct("start", F.lit(4).alias("kind"), "end", F.col("term").alias("value")).alias("span"))
+             .groupBy("key").agg(F.collect_set("span").alias("terms")))
+    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     return based.select("key", "spans").join(extra, "key", "left").select(
-        "key.doc_id", F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN)))).alias("spans"))
+        "key.doc_id", F.array_sort(F.concat("spans", F.coalesce(outside, F.array().cast(SPAN)))).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:
