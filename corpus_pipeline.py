@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from glowpairs.llm.exact import exact_duplicates
@@ -19,30 +19,54 @@ from glowpairs.llm.simhash import near_duplicates
 from glowpairs.plans.storage import materialize, scratch_path
 
 
+def _row_key() -> Column:
+    """Tells texts apart that share an id."""
+    return F.struct("doc_id", F.xxhash64("text").alias("digest"))
+
+
+def _without(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Rows whose `_key` isn't dropped, and only one of those that repeat id and text."""
+    repeated = materialize(keyed.groupBy("_key").count().where("count > 1").select("_key"),
+                           scratch_path(spark, "repeated"))
+    rest = keyed.join(dropped, "_key", "left_anti")
+    if repeated.isEmpty():
+        return rest
+    return rest.join(repeated, "_key", "left_anti").unionByName(
+        rest.join(repeated, "_key", "left_semi").dropDuplicates(["_key"]))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be told: null texts and texts without letters."""
-    found = identify(docs, train(docs)).where("lang_pred = 'und'").select("doc_id")
-    return docs.where("doc_id is not null").join(found, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    found = identify(keyed, train(docs), id_col="_key").where("lang_pred = 'und'")
+    return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the largest id, of those with equal texts."""
-    dropped = exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", _row_key())
+    dropped = exact_duplicates(keyed, id_col="_key").where("not kept").select(F.col("doc_id").alias("_key"))
+    return _without(spark, keyed, dropped).select(docs.columns)
 
 
 def distinct_content(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near duplicates."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, id_col="_key").select(F.col("doc_id").alias("_key"), "component_id")
+    members = materialize(groups.distinct().join(keyed.select("_key", "doc_id").distinct(), "_key"),
+                          scratch_path(spark, "members"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._key")
+    return _without(spark, keyed, members.join(kept, "_key", "left_anti").select("_key")).select(docs.columns)
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data, and words that disclose it, by their kind in brackets."""
-    found = (find_personal_data(docs).where("size(spans) > 0").dropDuplicates(["doc_id"])
-             .withColumnRenamed("spans", "_personal"))
+    keyed = docs.withColumn("_key", _row_key())
+    found = (find_personal_data(keyed, id_col="_key").where("size(spans) > 0").dropDuplicates(["doc_id"])
+             .select(F.col("doc_id").alias("_key"), F.col("spans").alias("_personal")))
     text = F.when(F.col("_personal").isNull(), F.col("text")).otherwise(mask(F.col("text"), F.col("_personal")))
-    return docs.join(found, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    return keyed.join(found, "_key", "left").withColumn("text", text).select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

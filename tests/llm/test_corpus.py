@@ -364,3 +364,29 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, docs):
             assert now.columns == columns
     assert kept[0] == set(range(len(TEXTS))) - {0, 1, 2, 3, 8}
     assert kept[1] == kept[0] - {4, 9} and kept[4] == kept[3] == kept[2] <= kept[1]
+
+
+def test_stages_tell_texts_apart_that_share_an_id(spark):
+    import corpus_pipeline as pipeline
+    a, b, c = (prose(80, seed) for seed in (31, 32, 33))
+    # Made up: the address, and rows that repeat ids.
+    given = [(1, a), (1, a), (1, b + " zed@mail.example"), (2, "42"), (2, c), (3, c), (None, prose(80, 34)),
+             (4, a + " !"), (4, a + "  !")]
+    frame = spark.createDataFrame([(i, t, "made-up") for i, t in given], "doc_id long, text string, lang string")
+
+    def after(stage, rows):
+        now = frame.where("false").union(spark.createDataFrame([(*r, "made-up") for r in rows], frame.schema))
+        return sorted(((r.doc_id, r.text) for r in stage(spark, now, "").collect()), key=repr)
+
+    order = lambda x: sorted(x, key=repr)
+    told = after(pipeline.known_language, given)
+    assert told == order(x for x in given if x[1] != "42")
+    exact = after(pipeline.distinct_texts, told)
+    assert exact == order(set(told) - {(2, c)})
+    near = after(pipeline.distinct_content, [*exact, (1, a)])
+    assert len(near) == len(set(near)) and {(1, a), (1, given[2][1]), (3, c), given[6]} <= set(near)
+    clean = after(pipeline.without_personal_data, near)
+    assert (1, a) in clean and len(clean) == len(near) and not any("@" in t for _, t in clean)
+    assert any(i == 1 and t.endswith("[EMAIL]") for i, t in clean)
+    packed = pipeline.packed(spark, spark.createDataFrame(clean, "doc_id long, text string"), "")
+    assert packed.where("piece = 0").count() == len(clean)
