@@ -36,9 +36,15 @@ def _without(spark: SparkSession, keyed: DataFrame, dropped: DataFrame) -> DataF
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without letters."""
+    """Drop documents in which no language can be told: null texts and texts without letters.
+
+    Only those are dropped as well when no row has a language to learn from.
+    """
+    model = train(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     keyed = docs.withColumn("_key", F.xxhash64("text"))
-    found = identify(keyed, train(docs), id_col="_key").where("lang_pred = 'und'")
+    found = identify(keyed, model, id_col="_key").where("lang_pred = 'und'")
     return keyed.join(found.select(F.col("doc_id").alias("_key")), "_key", "left_anti").select(docs.columns)
 
 

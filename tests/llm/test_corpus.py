@@ -390,3 +390,11 @@ def test_stages_tell_texts_apart_that_share_an_id(spark):
     assert any(i == 1 and t.endswith("[EMAIL]") for i, t in clean)
     packed = pipeline.packed(spark, spark.createDataFrame(clean, "doc_id long, text string"), "")
     assert packed.where("piece = 0").count() == len(clean)
+
+
+@pytest.mark.parametrize("lang", ["made-up", None])
+def test_texts_with_letters_stay_with_or_without_known_languages(spark, lang):
+    from corpus_pipeline import known_language
+    given = [(1, "é", lang), (2, "42 !!", lang), (3, None, lang), (None, "some words", lang), (4, "some words", lang)]
+    frame = spark.createDataFrame(given, "doc_id long, text string, lang string")
+    assert rows(known_language(spark, frame, "")) == sorted([given[0], given[3], given[4]], key=repr)
