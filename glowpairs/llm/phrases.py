@@ -20,7 +20,7 @@ from ..plans.storage import materialize, scratch_path
 PLAIN = bytes.maketrans(string.ascii_uppercase.encode() + b"\t.,;:!?\x0b\x0c\r",
                         string.ascii_lowercase.encode() + b" " + b"\n" * 9)
 COUNTS = "lang string, size int, phrase string, n long"
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 4 << 20
 BITMAP = 32768
 
 
