@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.entities import decode_entities
 from ..functions.layout import spread, with_columns_once
 from ..functions.text import collapse_ws, normalized_word_count, replace_markup, word_count
+from .selection import first_by_hash, first_by_order
 
 REVIEW_KEY = ("product_id", "clean_text")
 
@@ -83,18 +84,12 @@ def fill_review_defaults(df: DataFrame, rating: float = 3.0) -> DataFrame:
     return df.fillna({"helpful_vote": 0, "verified_purchase": False, "rating": rating})
 
 
-def cap_reviews(raw: DataFrame, n: int | None = 200_000, order: list[str] | None = None,
-                partitions: int | None = None) -> DataFrame:
-    """At most n rows; with `order`, column names, the first n by them, ascending and nulls
-    last. None turns the cap off.
-
-    A limit gathers its rows into one partition, so the result is spread out again when
-    `partitions` is given.
-    """
+def cap_reviews(raw: DataFrame, n: int | None = 200_000, order: list[str] | None = None) -> DataFrame:
+    """At most n rows, the same ones on every run; with `order`, column names, the first n by
+    them, ascending and nulls last. None turns the cap off."""
     if n is None:
         return raw
-    out = raw.orderBy(*[F.col(c).asc_nulls_last() for c in order]).limit(n) if order else raw.limit(n)
-    return out.repartition(partitions) if partitions else out
+    return first_by_order(raw, n, order) if order else first_by_hash(raw, n)
 
 
 CLEAN_COLUMNS = ("product_id", "clean_text", "word_count", "rating", "helpful_vote",
