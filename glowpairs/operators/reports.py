@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import PAIR_TYPES, SPLITS
+from ..plans.storage import materialize, scratch_path
 from .training import gate_columns, gate_condition
 
 
@@ -81,11 +82,7 @@ def histogram(values: DataFrame, col: str, bins: int,
     schema = "bin int, lo double, hi double, count bigint"
     if st is None or st["n"] == 0:
         return spark.createDataFrame([], schema), {"n": 0}
-    lo, hi = float(st["lo"]), float(st["hi"])
-    if lo == hi:
-        lo, hi = lo - 0.5, hi + 0.5
-    width = (hi - lo) / bins
-    edges = [lo + i * width for i in range(bins)] + [hi]
+    edges = _edges(float(st["lo"]), float(st["hi"]), bins)
     interior = F.array(*[F.lit(e) for e in edges[1:bins]])
     idx = F.size(F.filter(interior, lambda e: e <= v))
     counts = (values.where(v.isNotNull()).select(idx.alias("bin"))
@@ -95,7 +92,15 @@ def histogram(values: DataFrame, col: str, bins: int,
     out = (frame.join(counts, "bin", "left")
            .select("bin", "lo", "hi", F.coalesce(F.col("count"), F.lit(0)).cast("long").alias("count"))
            .orderBy("bin"))
-    return out, {**st.asDict(), "lo": lo, "hi": hi}
+    return out, {**st.asDict(), "lo": edges[0], "hi": edges[-1]}
+
+
+def _edges(lo: float, hi: float, bins: int) -> list[float]:
+    """Bin edges from lo to hi, widened by 0.5 on each side when both are equal."""
+    if lo == hi:
+        lo, hi = lo - 0.5, hi + 0.5
+    width = (hi - lo) / bins
+    return [lo + i * width for i in range(bins)] + [hi]
 
 
 def rating_histogram(profiles: DataFrame, bins: int = 40) -> DataFrame:
@@ -125,41 +130,69 @@ def verified_histogram(profiles: DataFrame, bins: int = 30) -> DataFrame:
     return histogram(profiles, "verified_pct", bins)[0]
 
 
-def _items(pairs: DataFrame, report: str, col: str, known: tuple[str, ...] | None = None) -> DataFrame:
-    """Pairs per value of a column; with `known` values, exactly those, with their share."""
-    counts = pairs.groupBy(F.col(col).alias("item")).agg(F.count(F.lit(1)).alias("pairs"))
-    if known is None:
-        return counts.select(F.lit(report).alias("report"), "item", "pairs", F.lit(None).cast("double").alias("pct"))
-    total = pairs.agg(F.count(F.lit(1)).alias("total"))
-    rows = pairs.sparkSession.createDataFrame([(x,) for x in known], "item string")
-    n = F.coalesce("pairs", F.lit(0))
-    # `total` is one row
-    return (rows.join(counts, "item", "left").crossJoin(total)
-            .select(F.lit(report).alias("report"), "item", n.alias("pairs"),
-                    F.when(F.col("total") > 0, n / F.col("total") * 100).alias("pct")))
+#: Histograms of the dataset report: what is counted, bins, the value from which on all are one,
+#: and the figure given beside the bins.
+HISTOGRAMS = {"output_words": ("pairs", 40, 300, "median"), "rating": ("products", 40, None, "mean"),
+              "review_count": ("products", 40, 100, None), "verified_pct": ("products", 30, None, None)}
+
+
+def _value_counts(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """`report, item, n`: how often each value of each column occurs, in one pass."""
+    values = df.select(*[c.alias(name) for name, c in columns.items()])
+    sets = values.groupingSets([[F.col(c)] for c in columns], *columns).agg(
+        F.count("*").alias("n"), *[F.grouping(c).alias(f"no_{c}") for c in columns])
+    used = [F.when(F.col(f"no_{c}") == 0, F.struct(F.lit(c).alias("report"), F.col(c).cast("string").alias("item"))) for c in columns]
+    return sets.select(F.coalesce(*used).alias("u"), "n").select("u.*", "n")
 
 
 def dataset_report(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     """All figures of a dataset in one table: pairs per type, split, skin type and budget, and
     the histograms of answer length, mean rating, review count and verified share.
 
-    `pairs` and `profiles` are read several times, so both should be written tables.
+    `pairs` and `profiles` are read once each. What is left of them, one row per distinct value, is
+    written and gives all figures.
     """
-    parts = [_items(pairs, "type", "type", PAIR_TYPES), _items(pairs, "split", "split", SPLITS),
-             _items(pairs.where(F.col("skin_type").isNotNull()), "skin_type", "skin_type"),
-             _items(pairs, "budget", "budget")]
-    for report, count, hist, center in (
-            ("output_words", "pairs", output_length_histogram(pairs), "median_words"),
-            ("rating", "products", rating_histogram(profiles), "mean_rating"),
-            ("review_count", "products", review_count_histogram(profiles), None),
-            ("verified_pct", "products", verified_histogram(profiles), None)):
-        parts.append(hist.select(
-            F.lit(report).alias("report"), F.col("bin").cast("string").alias("item"), F.col("count").alias(count),
-            "lo", "hi", (F.col(center) if center else F.lit(None).cast("double")).alias("center")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out.select("report", "item", "pairs", "pct", "products", "lo", "hi", "center")
+    spark = pairs.sparkSession
+    counts = _value_counts(pairs, {"type": F.col("type"), "split": F.col("split"), "skin_type": F.col("skin_type"),
+                                   "budget": F.col("budget"), "output_words": answer_words(F.col("output"))})
+    counts = materialize(counts.unionByName(_value_counts(profiles, {
+        "rating": F.col("avg_rating").cast("double"), "review_count": F.col("review_count"),
+        "verified_pct": F.col("verified_pct")})), scratch_path(spark, "value-counts"))
+
+    known = [("type", t) for t in PAIR_TYPES] + [("split", s) for s in SPLITS]
+    total = F.sum(F.when(F.col("report") == "type", F.col("n"))).over(Window.partitionBy())
+    # These are a handful of rows: the labels that occur, and the known ones.
+    labels = (counts.where(F.col("report").isin("type", "split", "budget") | ((F.col("report") == "skin_type") & F.col("item").isNotNull()))
+              .unionByName(spark.createDataFrame([(*k, 0) for k in known], "report string, item string, n long"))
+              .groupBy("report", "item").agg(F.sum("n").alias("n")).withColumn("total", total))
+    share = F.when(F.col("report").isin("type", "split") & (F.col("total") > 0), F.col("n") / F.col("total") * 100)
+    listed = F.col("report").isin("skin_type", "budget") | F.struct("report", "item").isin(
+        [F.struct(F.lit(r), F.lit(i)) for r, i in known])
+    items = labels.where(listed).select("report", "item", F.col("n").alias("pairs"), share.alias("pct"))
+
+    value = F.col("item").cast("double")
+    numbers = counts.where(F.col("report").isin(*HISTOGRAMS) & F.col("item").isNotNull())
+    clip = F.coalesce(*[F.when(F.col("report") == r, F.least(value, F.lit(float(h[2])))) for r, h in HISTOGRAMS.items() if h[2]], value)
+    numbers = numbers.select("report", "n", value.alias("value"), clip.alias("clipped"))
+    ranges = numbers.groupBy("report").agg(
+        F.min("clipped").alias("lo"), F.max("clipped").alias("hi"), F.percentile("value", 0.5, F.col("n")).alias("median"),
+        (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean")).collect()
+    frame, place = [], F.lit(None).cast("int")
+    for r in ranges:
+        _, bins, _, center = HISTOGRAMS[r.report]
+        edges = _edges(r.lo, r.hi, bins)
+        frame += [(r.report, i, edges[i], edges[i + 1], r[center] if center else None) for i in range(bins)]
+        inner = F.array(*[F.lit(e) for e in edges[1:bins]])
+        place = F.when(F.col("report") == r.report, F.size(F.filter(inner, lambda e: e <= F.col("clipped")))).otherwise(place)
+    binned = numbers.groupBy("report", place.alias("bin")).agg(F.sum("n").alias("n"))
+    n = F.coalesce("n", F.lit(0)).cast("long")
+    of_pairs = F.col("report").isin(*[r for r, h in HISTOGRAMS.items() if h[0] == "pairs"])
+    bars = (spark.createDataFrame(frame, "report string, bin int, lo double, hi double, center double")
+            .join(binned, ["report", "bin"], "left")
+            .select("report", F.col("bin").cast("string").alias("item"), F.when(of_pairs, n).alias("pairs"),
+                    F.when(~of_pairs, n).alias("products"), "lo", "hi", "center"))
+    return items.unionByName(bars, allowMissingColumns=True).select(
+        "report", "item", "pairs", "pct", "products", "lo", "hi", "center")
 
 
 def approx_output_length_median(pairs: DataFrame, accuracy: int = 10_000) -> DataFrame:

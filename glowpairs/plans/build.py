@@ -30,9 +30,7 @@ from ..operators import reviews as rev
 from ..operators.pairs import generate_pairs, render_chat_text
 from ..operators.profile import (attach_listing, filter_min_reviews, product_percentages,
                                  product_stats)
-from ..operators.reports import (budget_counts, output_length_histogram, pair_type_counts,
-                                 rating_histogram, review_count_histogram, split_sizes,
-                                 top_skin_types, verified_histogram)
+from ..operators.reports import dataset_report
 from ..operators.split import assign_splits
 from ..operators.tagging import tag_reviews
 from ..schemas import PAIR_NAMES
@@ -110,11 +108,11 @@ def fingerprint(*parts) -> str:
 
 @dataclass
 class BuildRun:
-    """Outputs of `run`: the final split folders read back, plus report tables."""
+    """Outputs of `run`: the final split folders read back, the funnel, and the report table."""
 
     pairs: DataFrame
     funnel: DataFrame
-    reports: dict[str, DataFrame]
+    report: DataFrame
     out: str
     preview: str
 
@@ -173,8 +171,8 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
     Restarting with the same arguments after a failure, also in a new session, resumes from
     the last finished stage: stages lie in `work`, by default beside `out`, under a key made
     of the settings and of the name, size and time of every input file. Changed, added or
-    newly found inputs give a new key and so a fresh build. The report tables are written to
-    `out`/reports and logged. `until` stops after the named stage (clean_reviews, clean_catalog, profiles,
+    newly found inputs give a new key and so a fresh build. The figures of the dataset
+    (`dataset_report`) are written to `out`/report, and pairs per type and split are logged. `until` stops after the named stage (clean_reviews, clean_catalog, profiles,
     pairs), which leaves the work folder ready for a later run.
     """
     from ..sources.feeds import read_catalog, read_reviews
@@ -191,7 +189,7 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
     if pairs is None:
         return None
 
-    sinks.write_splits(pairs, out)
+    sinks.write_splits(pairs, out, parts=-(-stages.metrics["pairs"] // cfg.pairs_per_part))
     final = sinks.read_splits(spark, out)
     preview = f"{out}/preview"
     sinks.write_preview(final.where(F.col("split") == "train"), preview, cfg.preview_rows)
@@ -199,23 +197,12 @@ def run(spark: SparkSession, reviews_path: str, catalog_path: str | None, out: s
     counts = _funnel_counts(stages.metrics)
     funnel = _funnel_frame(spark, counts)
     profiles = spark.read.parquet(f"{stages.base}/profiles")
-    reports = {
-        "pair_type_counts": pair_type_counts(final),
-        "top_skin_types": top_skin_types(final),
-        "budget_counts": budget_counts(final),
-        "split_sizes": split_sizes(final),
-        "output_length_histogram": output_length_histogram(final),
-        "rating_histogram": rating_histogram(profiles),
-        "review_count_histogram": review_count_histogram(profiles),
-        "verified_histogram": verified_histogram(profiles),
-    }
-    for name, report in reports.items():
-        reports[name] = storage.materialize(report, f"{out}/reports/{name}")
-        for row in reports[name].collect():
-            log.info("%s: %s", name, row.asDict())
+    report = storage.materialize(dataset_report(final, profiles), f"{out}/report")
+    for row in report.where(F.col("report").isin("type", "split")).collect():
+        log.info("%s %s: %s pairs", row.report, row.item, row.pairs)
     for i, name in enumerate(FUNNEL_STAGES, start=1):
         log.info("%2d %-26s %s", i, name, counts[name])
-    return BuildRun(final, funnel, reports, out, preview)
+    return BuildRun(final, funnel, report, out, preview)
 
 
 FUNNEL_STAGES = ("reviews_loaded", "reviews_with_text_and_id", "reviews_min_words",
@@ -272,7 +259,8 @@ def upsert_product_pairs(spark: SparkSession, history: DataFrame, batch: DataFra
     affected product are rebuilt together. Applying the same batch again changes nothing,
     since repeated reviews collapse in deduplication and splits depend only on the id.
 
-    The new dataset is written in full before any split folder is touched, and a note beside
+    Of split folders that are dealt into parts, only those parts are read and replaced that hold an
+    affected product. Their new content is written before any of them is touched, and a note beside
     the folders says where it lies until they are replaced. A call after an interruption
     first finishes that replacement, so no unaffected product is lost.
     """
@@ -306,18 +294,37 @@ def _replace_products(spark: SparkSession, affected: DataFrame, reviews: DataFra
     work = f"{work or f'{out}/_upsert'}/{uuid.uuid4().hex[:12]}"
     note = f"{out}/pending.note"
     if unfinished := storage.read_marker(spark, note):
-        sinks.write_splits(spark.read.parquet(unfinished), out)
+        _put(spark, out, json.loads(unfinished))
         storage.write_marker(spark, note)
-    affected = storage.materialize(affected, f"{work}/affected")
+    parts = sinks.part_count(spark, out)
+    affected = storage.materialize(
+        assign_splits(affected, cfg.split_weights, cfg.seed).withColumn("part", sinks.product_part(parts)), f"{work}/affected")
     touched = rev.resolve_product_id(reviews).join(affected, "product_id", "left_semi").drop("product_id")
-    new_pairs = storage.materialize(build_dataset(touched, catalog, cfg), f"{work}/new_pairs")
-    old = sinks.read_splits(spark, out)
+    if catalog is not None:
+        catalog = catalog.join(affected, catalog["parent_asin"] == affected["product_id"], "left_semi")
+    new_pairs = build_dataset(touched, catalog, cfg)
+    change = {"pairs": f"{work}/merged", "parts": parts, "affected": None}
+    if parts > 1:
+        places = affected.groupBy("split").agg(F.array_sort(F.collect_set("part"))).collect()
+        change["affected"] = {split: numbers for split, numbers in places}
+        old = sinks.read_parts(spark, out, change["affected"], parts)
+    else:
+        old = sinks.read_splits(spark, out)
     kept = old.join(affected, "product_id", "left_anti")
-    merged = storage.materialize(kept.unionByName(new_pairs.select(*kept.columns)), f"{work}/merged")
-    storage.write_marker(spark, note, f"{work}/merged")
-    sinks.write_splits(merged, out)
+    storage.materialize(kept.unionByName(new_pairs.select(*kept.columns)), change["pairs"])
+    storage.write_marker(spark, note, json.dumps(change))
+    _put(spark, out, change)
     storage.write_marker(spark, note)
     return sinks.read_splits(spark, out)
 
 
+def _put(spark: SparkSession, out: str, change: dict) -> None:
+    """Replace the changed parts of the split folders, or the whole folders where they have no parts."""
+    pairs = spark.read.parquet(change["pairs"])
+    if change["affected"] is None:
+        sinks.write_splits(pairs, out)
+    else:
+        sinks.replace_parts(pairs, out, change["affected"], change["parts"])
+
+
 __all__ = ["build_dataset", "run", "stage_funnel", "upsert_product_pairs", "withdraw_reviewers", "SPLITS"]

@@ -1,21 +1,15 @@
 """Streaming review cleaning with first-arrival dedup, and live product profiles.
 
-Records arrive in `arrived_at` order. The stream cleans them like the batch build and
-keeps, in Spark's state store, one aggregate per review key (the 128-bit digest of
-product_id and clean text): the earliest-arriving record (then the build's survivor
-order) as the `max` of a struct, and the first and last micro-batch that saw the key, as
-the `min` and `max` of the batch timestamp (`current_timestamp()`, which Spark fixes per
-micro-batch and records in the offset log, so a replayed batch sees the same value). The
-aggregation is combined on the map side before its shuffle, so a key repeated by a third
-of a batch costs one buffer per task, and each batch touches the state of its own keys
-only, however long the stream's history.
-
-In update mode every key of a batch is emitted; the keys first seen in this batch (first
-and last batch equal) are the new clean reviews, appended to the clean table as
-partition `batch_id=<n>`. A replayed batch after a restart starts from the same state
-version and rewrites its own partition with the same rows. The state lives under the
-query's checkpoint and has as many partitions as `spark.sql.shuffle.partitions` when the
-query first starts; a large stream wants the RocksDB state store provider.
+Records arrive in `arrived_at` order. The stream cleans them like the batch build. Of each review
+key (the 128-bit digest of product_id and clean text) it accepts the earliest record of the first
+micro-batch that has the key, and nothing later. The state store remembers one flag per key and no
+review, so its size doesn't depend on how long the texts are.
+
+Before keys are shuffled, each task keeps only the earliest record of every key it has read, so a
+text that fills a third of a batch is a few rows. A replayed batch after a restart starts from the
+same state and rewrites its own partition, `batch_id=<n>`, with the same rows. The state lies under
+the query's checkpoint and has as many partitions as `spark.sql.shuffle.partitions` when the query
+first starts; a large stream wants the RocksDB state store provider.
 
 The profile table is kept as changes: each micro-batch writes the counts of its newly
 accepted records for the products that have any, and readers add them up. Now and then the
@@ -24,9 +18,13 @@ totals so far are written too, so that readers need only the changes since.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..config import DEFAULT, BuildConfig
 from ..operators import reviews as rev
@@ -40,32 +38,36 @@ def review_key(product_id, clean_text):
     return F.unhex(F.md5(F.concat_ws("\u0001", product_id, clean_text)))
 
 
-def first_arrivals(reviews: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """Per review key: the earliest-arriving usable record and the first and last batch
-    timestamps that saw the key. On a stream this is a stateful aggregation."""
-    usable = rev.usable_reviews(reviews, cfg.min_review_words, extra=("arrived_at",))
-    order = [(-F.unix_micros("arrived_at")).alias("__a")] + [
-        o.alias(f"__o{i}") for i, o in enumerate(rev.survivor_order(usable, rev.REVIEW_KEY))]
-    best = F.max(F.struct(*order, *[F.col(c) for c in ACCEPTED_COLUMNS])).alias("__b")
-    return (usable.withColumns({"key": review_key(F.col("product_id"), F.col("clean_text")),
-                                "__seen": F.current_timestamp()})
-            .groupBy("key")
-            .agg(best, F.min("__seen").alias("first_seen"), F.max("__seen").alias("last_seen")))
+def _earliest(reviews: pd.DataFrame) -> pd.DataFrame:
+    """One record per key: the earliest, then the one the build would keep."""
+    order = ["arrived_at", "helpful_vote", "rating", "verified_purchase", "user_id", "timestamp"]
+    return reviews.sort_values(order, ascending=[True] + [False] * 5, kind="stable").drop_duplicates("key")
 
 
-def new_in_batch(arrivals: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """The records of keys first seen in this micro-batch, with the review defaults."""
-    new = arrivals.where(F.col("first_seen") == F.col("last_seen")).select(
-        *[F.col("__b").getField(c).alias(c) for c in ACCEPTED_COLUMNS])
-    return rev.fill_review_defaults(new, cfg.default_rating).select(*ACCEPTED_COLUMNS)
+def _earliest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for reviews in batches:
+        yield _earliest(reviews)
 
 
-def accept_batch(spark: SparkSession, arrivals: DataFrame, batch_id: int, clean_table: str,
-                 cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """Write the new clean reviews of one micro-batch's keys and return them."""
-    path = f"{clean_table}/batch_id={batch_id}"
-    new_in_batch(arrivals, cfg).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def _accept_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest record of a key that was never seen before, else nothing."""
+    if state.exists:
+        return
+    best = None
+    for reviews in batches:
+        best = _earliest(reviews if best is None else pd.concat([best, reviews]))
+    state.update((True,))
+    yield best[list(ACCEPTED_COLUMNS)]
+
+
+def first_arrivals(reviews: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
+    """The usable records of a stream whose key has not occurred before, with the review defaults."""
+    usable = rev.fill_review_defaults(
+        rev.usable_reviews(reviews, cfg.min_review_words, extra=("arrived_at",)), cfg.default_rating)
+    keyed = usable.select(review_key(F.col("product_id"), F.col("clean_text")).alias("key"), *ACCEPTED_COLUMNS)
+    return (keyed.mapInPandas(_earliest_per_batch, keyed.schema).groupBy("key")
+            .applyInPandasWithState(_accept_once, usable.select(*ACCEPTED_COLUMNS).schema, "seen boolean", "append",
+                                    GroupStateTimeout.NoTimeout))
 
 
 def _profile_delta(accepted: DataFrame) -> DataFrame:
@@ -118,12 +120,12 @@ def stream_clean_reviews(reviews: DataFrame, clean_table: str, checkpoint: str,
     """Start the stream; with `profile_table`, also upsert per-product statistics."""
     spark = reviews.sparkSession
 
-    def handle(arrivals: DataFrame, batch_id: int) -> None:
-        accepted = accept_batch(spark, arrivals, batch_id, clean_table, cfg)
+    def handle(accepted: DataFrame, batch_id: int) -> None:
+        written = storage.materialize(accepted, f"{clean_table}/batch_id={batch_id}")
         if profile_table:
-            upsert_profiles(spark, accepted, batch_id, profile_table)
+            upsert_profiles(spark, written, batch_id, profile_table)
 
-    writer = (first_arrivals(reviews, cfg).writeStream.outputMode("update")
+    writer = (first_arrivals(reviews, cfg).writeStream.outputMode("append")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -84,10 +84,12 @@ def test_run_notices_added_reviews_and_a_catalog_that_appears(spark, base):
     second = build()
     assert len(rows(second.pairs)) > len(first)
     assert rows(second.pairs) == rows(bd.build_dataset(reviews, None))
-    assert spark.read.parquet(f"{root}/out/reports/pair_type_counts").count() == 4
-    assert set(second.reports) >= {"rating_histogram", "review_count_histogram", "verified_histogram"}
+    report = {(r.report, r.item): r for r in spark.read.parquet(f"{root}/out/report").collect()}
+    assert {r for r, _ in report} == {"type", "split", "skin_type", "budget", "output_words", "rating", "review_count", "verified_pct"}
+    assert sum(r.pairs for (name, _), r in report.items() if name == "type") == second.pairs.count()
     to_json(t.raw_catalog(spark, base), f"{root}/catalog")
     assert rows(build().pairs) == rows(bd.build_dataset(reviews, t.raw_catalog(spark, base)))
+    reviews.unpersist()
 
 
 @pytest.mark.parametrize("split", ["train", "test"])
@@ -189,3 +191,27 @@ def test_feed_ingest_stream(spark, base):
     nonblank = t.read_reviews(spark, base).count()
     assert raw.count() == judged.where("ok").count()
     assert raw.count() + bad.count() == nonblank
+
+
+def test_stream_state_holds_no_review_text(spark):
+    """Two streams of made-up reviews, one with texts a hundred times as long, keep equal states."""
+    import datetime as dt
+
+    def state_bytes(words):
+        src, out = storage.scratch_path(spark, "t-state-src"), storage.scratch_path(spark, "t-state")
+        text = F.concat_ws(" ", F.col("id").cast("string"), F.lit(" ".join(["word"] * words)))
+        (spark.range(200).select(
+            F.lit(5.0).cast("float").alias("rating"), text.alias("text"), F.lit("A").alias("asin"), F.lit("P").alias("parent_asin"),
+            F.lit("u").alias("user_id"), F.lit(1).cast("long").alias("timestamp"), F.lit(None).cast("int").alias("helpful_vote"),
+            F.lit(None).cast("boolean").alias("verified_purchase"), F.lit(dt.datetime(2024, 1, 1)).alias("arrived_at"))
+         .write.parquet(src))
+        query = srev.stream_clean_reviews(spark.readStream.schema(spark.read.parquet(src).schema).parquet(src),
+                                          f"{out}/clean", f"{out}/ck")
+        query.awaitTermination()
+        assert srev.read_clean_table(spark, f"{out}/clean").count() == 200
+        state = next(p.stateOperators[0] for p in query.recentProgress if p.numInputRows)
+        assert state.numRowsTotal == 200
+        return sum(size for path, size, _ in storage.signature(spark, f"{out}/ck/state") if path.endswith(".delta"))
+
+    short, long = state_bytes(30), state_bytes(3000)
+    assert 0 < long <= short * 1.05
