@@ -2,8 +2,9 @@
 
 Records arrive in `arrived_at` order. The stream cleans them like the batch build. Of each review
 key (the 128-bit digest of product_id and clean text) it accepts the earliest record of the first
-micro-batch that has the key, and nothing later. The state store remembers one flag per key and no
-review, so its size doesn't depend on how long the texts are.
+micro-batch that has the key, and nothing later. The state store remembers 16 bytes per key and no
+review, so its size doesn't depend on how long the texts are. Keys are dealt into a fixed number of
+groups, and a micro-batch reads and writes the keys of the groups that it touches.
 
 Before keys are shuffled, each task keeps only the earliest record of every key it has read, so a
 text that fills a third of a batch is a few rows. A replayed batch after a restart starts from the
@@ -34,6 +35,10 @@ ACCEPTED_COLUMNS = ("product_id", "clean_text", "word_count", "rating", "helpful
                     "verified_purchase", "user_id", "timestamp", "arrived_at")
 
 
+KEY_BYTES = 16
+KEY_GROUPS = 512
+
+
 def review_key(product_id, clean_text):
     return F.unhex(F.md5(F.concat_ws("\u0001", product_id, clean_text)))
 
@@ -49,24 +54,33 @@ def _earliest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield _earliest(reviews)
 
 
-def _accept_once(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The earliest record of a key that was never seen before, else nothing."""
-    if state.exists:
-        return
-    best = None
+def _accept_new(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The earliest records of those keys of a group that were never seen before."""
+    seen = bytes(state.get[0]) if state.exists else b""
+    known = {seen[i:i + KEY_BYTES] for i in range(0, len(seen), KEY_BYTES)}
+    new = None
     for reviews in batches:
-        best = _earliest(reviews if best is None else pd.concat([best, reviews]))
-    state.update((True,))
-    yield best[list(ACCEPTED_COLUMNS)]
+        some = reviews[[bytes(k) not in known for k in reviews["key"]]]
+        new = some if new is None else pd.concat([new, some])
+        if len(new):
+            new = _earliest(new)
+    if new is not None and len(new):
+        state.update((seen + b"".join(new["key"]),))
+        yield new[list(ACCEPTED_COLUMNS)]
+
 
+def first_arrivals(reviews: DataFrame, cfg: BuildConfig = DEFAULT, key_groups: int = KEY_GROUPS) -> DataFrame:
+    """The usable records of a stream whose key has not occurred before, with the review defaults.
 
-def first_arrivals(reviews: DataFrame, cfg: BuildConfig = DEFAULT) -> DataFrame:
-    """The usable records of a stream whose key has not occurred before, with the review defaults."""
+    `key_groups` has to stay the same for the lifetime of a checkpoint. A group should hold at most
+    some thousand keys in the end, so a stream of billions of reviews wants a million groups.
+    """
     usable = rev.fill_review_defaults(
         rev.usable_reviews(reviews, cfg.min_review_words, extra=("arrived_at",)), cfg.default_rating)
     keyed = usable.select(review_key(F.col("product_id"), F.col("clean_text")).alias("key"), *ACCEPTED_COLUMNS)
-    return (keyed.mapInPandas(_earliest_per_batch, keyed.schema).groupBy("key")
-            .applyInPandasWithState(_accept_once, usable.select(*ACCEPTED_COLUMNS).schema, "seen boolean", "append",
+    return (keyed.mapInPandas(_earliest_per_batch, keyed.schema)
+            .withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(key_groups))).groupBy("key_group")
+            .applyInPandasWithState(_accept_new, usable.select(*ACCEPTED_COLUMNS).schema, "keys binary", "append",
                                     GroupStateTimeout.NoTimeout))
 
 
@@ -116,7 +130,7 @@ def upsert_profiles(spark: SparkSession, accepted: DataFrame, batch_id: int, pro
 
 def stream_clean_reviews(reviews: DataFrame, clean_table: str, checkpoint: str,
                          profile_table: str | None = None, cfg: BuildConfig = DEFAULT,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, key_groups: int = KEY_GROUPS) -> StreamingQuery:
     """Start the stream; with `profile_table`, also upsert per-product statistics."""
     spark = reviews.sparkSession
 
@@ -125,7 +139,7 @@ def stream_clean_reviews(reviews: DataFrame, clean_table: str, checkpoint: str,
         if profile_table:
             upsert_profiles(spark, written, batch_id, profile_table)
 
-    writer = (first_arrivals(reviews, cfg).writeStream.outputMode("append")
+    writer = (first_arrivals(reviews, cfg, key_groups).writeStream.outputMode("append")
               .foreachBatch(handle).option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

@@ -210,7 +210,7 @@ def test_stream_state_holds_no_review_text(spark):
         query.awaitTermination()
         assert srev.read_clean_table(spark, f"{out}/clean").count() == 200
         state = next(p.stateOperators[0] for p in query.recentProgress if p.numInputRows)
-        assert state.numRowsTotal == 200
+        assert 0 < state.numRowsTotal <= 200
         return sum(size for path, size, _ in storage.signature(spark, f"{out}/ck/state") if path.endswith(".delta"))
 
     short, long = state_bytes(30), state_bytes(3000)
