@@ -24,6 +24,7 @@ from ..operators import reviews as rev
 from ..operators import split as sp
 from ..operators import tagging as tg
 from ..operators import training as tr
+from ..operators import trends
 from ..operators.validation import validate_dataset as _validate_dataset
 from ..schemas import PAIR_NAMES, REVIEW_SCHEMA
 from ..sources import feeds
@@ -411,6 +412,17 @@ def recommend_products(spark: SparkSession, base: str) -> DataFrame:
     return rc.recommend_products(table(spark, base, "user_questions"), usable, _catalog(spark, base))
 
 
+def find_rating_shifts(spark: SparkSession, base: str) -> DataFrame:
+    return trends.find_rating_shifts(raw_reviews(spark, base, arrival=False))
+
+
+def count_reviewers(spark: SparkSession, base: str) -> DataFrame:
+    """Write a sketch of the reviewers per product and month, and count people from those."""
+    monthly = storage.materialize(trends.monthly_reviewers(raw_reviews(spark, base, arrival=False)),
+                                  storage.scratch_path(spark, "monthly-reviewers"))
+    return trends.count_reviewers(trends.all_products(monthly))
+
+
 # -- raw feeds -------------------------------------------------------------------------
 
 def _feed(spark, base, feed):
