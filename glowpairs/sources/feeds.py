@@ -45,22 +45,21 @@ def read_catalog(spark: SparkSession, path: str, fmt: str = "json",
         raise
 
 
-def _wrapped(line: Column) -> Column:
-    # '[' + line + ']' parses only when the line is a sequence of whole JSON values.
-    return F.try_parse_json(F.concat(F.lit("["), line, F.lit("]")))
+#: What a strict JSON parser accepts, and a field for text that isn't JSON.
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 
 def is_one_object(line: Column) -> Column:
     """The line, ignoring surrounding white space, is exactly one JSON object.
 
     Parsers stop after the first whole value, so text behind it goes unnoticed. Text that
-    closes a list early can't close an object early: the line must do in both.
+    closes a list early can't close an object early: the line must do in both. An object may
+    repeat a key; readers take its last value.
     """
-    v = _wrapped(line)
-    n = F.size(F.try_variant_get(v, "$", "array<variant>"))
-    first = F.schema_of_variant(F.try_variant_get(v, "$[0]", "variant"))
-    inside = F.try_parse_json(F.concat(F.lit('{"v":'), line, F.lit("}")))
-    return F.coalesce((n == 1) & first.startswith("OBJECT") & inside.isNotNull(), F.lit(False))
+    listed = F.from_json(F.concat(F.lit('{"v":['), line, F.lit("]}")), "v array<string>, broken string", STRICT)
+    inside = F.from_json(F.concat(F.lit('{"v":{"w":'), line, F.lit("}}")), "v struct<w:string>, broken string", STRICT)
+    whole = listed["broken"].isNull() & inside["broken"].isNull() & (F.size(listed["v"]) == 1)
+    return F.coalesce(whole & F.json_object_keys(line).isNotNull(), F.lit(False))
 
 
 def is_blank(line: Column) -> Column:
@@ -94,33 +93,18 @@ def parse_catalog_lines(lines: DataFrame, line_col: str = "line",
     return parse_lines(lines, CATALOG_SCHEMA, line_col, keep)
 
 
-def _fits(field: T.StructField, raw_type: Column, typed: Column) -> Column:
-    """Whether a present, non-null JSON value can be read as the field's type."""
-    if isinstance(field.dataType, T.StringType):
-        return F.lit(True)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        # any JSON number; a string such as "NaN" is not a number
-        return ~raw_type.isin("STRING", "BOOLEAN") & ~raw_type.startswith("OBJECT") \
-            & ~raw_type.startswith("ARRAY") & typed.isNotNull()
-    # integers and booleans: exactly what the reader accepts
-    return typed.isNotNull()
-
-
 def judge_lines(lines: DataFrame, schema: T.StructType, line_col: str = "line") -> DataFrame:
-    """Add parsed, bad_fields, unknown_fields and ok for each raw line under `schema`."""
+    """Add parsed, bad_fields, unknown_fields and ok for each raw line under `schema`.
+
+    A field is bad if it has a value from which the reader can't make one of the field's type.
+    """
     line = F.col(line_col)
-    v = _wrapped(line)
     parsed = is_one_object(line)
-    obj = F.try_variant_get(v, "$[0]", "variant")
     typed = F.from_json(line, schema)
+    given = F.from_json(line, T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields]))
     empty = F.array().cast("array<string>")
-    bad = []
-    for f in schema.fields:
-        raw = F.try_variant_get(obj, f"$.{f.name}", "variant")
-        present = raw.isNotNull() & ~F.is_variant_null(raw)
-        raw_type = F.schema_of_variant(raw)
-        unfit = present & ~_fits(f, raw_type, typed.getField(f.name))
-        bad.append(F.when(unfit, F.array(F.lit(f.name))).otherwise(empty))
+    bad = [F.when(given[f.name].isNotNull() & _finite(typed[f.name], f).isNull(), F.array(F.lit(f.name))).otherwise(empty)
+           for f in schema.fields]
     names = F.array(*[F.lit(f.name) for f in schema.fields])
     keys = F.coalesce(F.json_object_keys(line), empty)
     # array_except keeps the line order of the keys (a repeated key is listed once)

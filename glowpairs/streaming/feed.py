@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import REVIEW_SCHEMA
-from ..sources.feeds import is_blank, judge_lines
+from ..sources.feeds import is_blank, judge_lines, parse_lines
 
 
 def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
@@ -24,11 +24,8 @@ def write_batch_partition(df: DataFrame, table: str, batch_id: int) -> None:
 def split_feed_batch(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(ok records with the review fields, bad lines with their unusable fields)."""
     reviews = lines.where((F.col("feed") == "reviews") & ~is_blank(F.col("line")))
-    judged = judge_lines(reviews, REVIEW_SCHEMA).withColumn(
-        "__rec", F.from_json(F.col("line"), REVIEW_SCHEMA))
-    ok = judged.where("ok").select(
-        "line_id", "file_name", "line_no",
-        *[F.col("__rec").getField(f.name).alias(f.name) for f in REVIEW_SCHEMA.fields])
+    judged = judge_lines(reviews, REVIEW_SCHEMA)
+    ok = parse_lines(judged.where("ok"), REVIEW_SCHEMA, keep=("line_id", "file_name", "line_no"))
     bad = judged.where(~F.col("ok")).select("line_id", "file_name", "line_no", "line",
                                             "bad_fields")
     return ok, bad
