@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ..plans.storage import materialize, scratch_path
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_ID = "<urn:page:{}>"
+#: Id and payload digest, so that records which share an id stay apart.
+RECORD_ID = "<urn:page:{}:{}>"
 
 
 def payload_digest(payload: Column) -> Column:
@@ -40,7 +41,8 @@ def mark_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     Of records with equal payloads of at least `min_bytes`, the one with the smallest id is the
     original (`refers_to` is null) and the others refer to it. Only headers are shuffled by
     digest, and repeats are counted before that shuffle; payloads then meet their header by
-    record id, so a payload that very many records share makes no large group.
+    record id and digest, so a payload that very many records share makes no large group, and
+    records that share an id but no payload keep theirs.
     """
     headed = records.select("record_id", "uri", "payload", payload_digest(F.col("payload")).alias("payload_digest"),
                             F.octet_length("payload").cast("long").alias("payload_bytes"))
@@ -48,9 +50,9 @@ def mark_revisits(records: DataFrame, min_bytes: int = 0) -> DataFrame:
     first = (headers.groupBy("payload_digest")
              .agg(F.min(F.struct("record_id", "uri")).alias("first"), F.count("*").alias("n")).where("n > 1"))
     revisits = (headers.join(first, "payload_digest").where("record_id <> first.record_id")
-                .select("record_id", F.col("first.record_id").alias("refers_to"),
-                        F.col("first.uri").alias("refers_to_uri")).dropDuplicates(["record_id"]))
-    return headed.join(revisits, "record_id", "left")
+                .select("record_id", "payload_digest", F.col("first.record_id").alias("refers_to"),
+                        F.col("first.uri").alias("refers_to_uri")).dropDuplicates(["record_id", "payload_digest"]))
+    return headed.join(revisits, ["record_id", "payload_digest"], "left")
 
 
 def _record(kind: str, fields: dict[str, str | None], block: bytes) -> bytes:
@@ -66,12 +68,20 @@ def write_archives(records: DataFrame, folder: str, min_bytes: int = 0,
     Each record gets fresh headers: originals become `response` records with their payload,
     repeats become `revisit` records without it (`mark_revisits`). Null payloads count as
     empty, null URIs are left out of the headers, rows with a null id are not written, and
-    other columns are ignored.
+    other columns are ignored. Rows that repeat an id are all written; those with different payloads
+    have record ids of their own.
 
     Each task writes one file under a name of its own; the manifest that is returned (`path,
     n_records`), a Parquet table committed by Spark, lists the files that count, so lost or
     repeated tasks do no harm. `folder` is a URI that pyarrow can write and all executors share.
     """
+    rows = records.where("record_id is not null").select(
+        F.col("record_id").cast("long"), "uri", F.coalesce("payload", F.lit(b"")).alias("payload"))
+    return _write(mark_revisits(rows, min_bytes), folder, written_at)
+
+
+def _write(marked: DataFrame, folder: str, written_at: datetime | None) -> DataFrame:
+    """Write records with the columns of `mark_revisits`."""
     date = (written_at or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
     safe = lambda uri: None if uri is None else quote(uri, safe="%/:?#[]@!$&'()*+,;=~-._")
 
@@ -92,9 +102,9 @@ def write_archives(records: DataFrame, folder: str, min_bytes: int = 0,
                 http = ("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                         f"Content-Length: {r['payload_bytes']}\r\n\r\n").encode()
                 sink.write(_record("revisit" if again else "response", {
-                    "WARC-Record-ID": RECORD_ID.format(r["record_id"]), "WARC-Date": date,
+                    "WARC-Record-ID": RECORD_ID.format(r["record_id"], r["payload_digest"]), "WARC-Date": date,
                     "WARC-Target-URI": safe(r["uri"]), "WARC-Payload-Digest": f"sha1:{r['payload_digest']}",
-                    "WARC-Refers-To": RECORD_ID.format(r["refers_to"]) if again else None,
+                    "WARC-Refers-To": RECORD_ID.format(r["refers_to"], r["payload_digest"]) if again else None,
                     "WARC-Refers-To-Target-URI": safe(r["refers_to_uri"]) if again else None,
                     "WARC-Profile": PROFILE if again else None,
                     "Content-Type": "application/http; msgtype=response",
@@ -104,10 +114,7 @@ def write_archives(records: DataFrame, folder: str, min_bytes: int = 0,
             sink.close()
             yield pa.record_batch({"path": [f"{folder}/{path}"], "n_records": [n]})
 
-    rows = records.where("record_id is not null").select(
-        F.col("record_id").cast("long"), "uri", F.coalesce("payload", F.lit(b"")).alias("payload"))
-    marked = mark_revisits(rows, min_bytes).withColumn(
-        "payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
+    marked = marked.withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload")))
     return materialize(marked.mapInArrow(run, "path string, n_records long"), f"{folder}/manifest-{uuid.uuid4().hex}")
 
 
@@ -126,21 +133,21 @@ def _members(source: pa.NativeFile, chunk: int = 1 << 20) -> Iterator[bytes]:
 
 
 def _number(urn: str | None) -> int | None:
-    return None if urn is None else int(urn.strip("<>").rpartition(":")[2])
+    return None if urn is None else int(urn.strip("<>").split(":")[2])
 
 
 def read_archives(manifest: DataFrame, payload: bool = True) -> DataFrame:
     """The response and revisit records of archives: `record_id, record_type, uri, refers_to,
-    payload_digest, payload_bytes, payload`.
+    refers_to_uri, payload_digest, payload_bytes, payload`.
 
     Digest and size of a response are taken from its payload; a payload that doesn't match its
-    header raises an error. A revisit has neither until `resolve_revisits` finds its original.
-    Without `payload`, that column is null.
+    header raises an error. A revisit has those of its own header, and a payload once
+    `resolve_revisits` finds its original. Without `payload`, that column is null.
     """
-    schema = ("record_id long, record_type string, uri string, refers_to long, payload_digest string, "
-              "payload_bytes long, payload binary")
+    schema = ("record_id long, record_type string, uri string, refers_to long, refers_to_uri string, "
+              "payload_digest string, payload_bytes long, payload binary")
     names = [x.split()[0] for x in schema.split(", ")]
-    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+    kinds = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary()]
 
     def batch(rows: list[tuple]) -> pa.RecordBatch:
         return pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names=names)
@@ -155,15 +162,17 @@ def read_archives(manifest: DataFrame, payload: bool = True) -> DataFrame:
                     field = dict(x.split(": ", 1) for x in head.decode().split("\r\n")[1:])
                     if field["WARC-Type"] == "warcinfo":
                         continue
-                    body = rest[:int(field["Content-Length"])].partition(b"\r\n\r\n")[2]
-                    digest = size = None
-                    if field["WARC-Type"] == "response":
+                    http, _, body = rest[:int(field["Content-Length"])].partition(b"\r\n\r\n")
+                    original = field["WARC-Type"] == "response"
+                    digest = field["WARC-Payload-Digest"].removeprefix("sha1:")
+                    size = int(http.rpartition(b"Content-Length: ")[2].partition(b"\r\n")[0])
+                    if original:
                         digest, size = b32encode(sha1(body).digest()).decode(), len(body)
                         if field["WARC-Payload-Digest"] != f"sha1:{digest}":
                             raise ValueError(f"{field['WARC-Record-ID']} in {path} is damaged")
                     rows.append((_number(field["WARC-Record-ID"]), field["WARC-Type"], field.get("WARC-Target-URI"),
-                                 _number(field.get("WARC-Refers-To")), digest, size,
-                                 body if payload and digest else None))
+                                 _number(field.get("WARC-Refers-To")), field.get("WARC-Refers-To-Target-URI"),
+                                 digest, size, body if payload and original else None))
                     held += len(body) if payload else 1000
                     if held > 8 << 20:
                         yield batch(rows)
@@ -175,17 +184,23 @@ def read_archives(manifest: DataFrame, payload: bool = True) -> DataFrame:
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
-    """Give revisit records the digest, size and payload of the response they refer to."""
-    content = ["payload_digest", "payload_bytes", "payload"]
-    originals = records.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), *content).dropDuplicates(["refers_to"])
-    revisits = records.where("record_type = 'revisit'").drop(*content).join(originals, "refers_to", "left")
-    return records.where("record_type = 'response'").unionByName(revisits)
+    """Give revisit records the payload of the response they refer to, null where that is missing."""
+    original = ["refers_to", "payload_digest"]
+    responses = records.where("record_type = 'response'")
+    originals = responses.select(F.col("record_id").alias("refers_to"), "payload_digest", "payload").dropDuplicates(original)
+    revisits = records.where("record_type = 'revisit'").drop("payload").join(originals, original, "left")
+    return responses.unionByName(revisits)
 
 
 def deduplicate_archives(manifest: DataFrame, folder: str, min_bytes: int = 0) -> DataFrame:
-    """Read archives, resolve their revisits, and write them anew with each payload once."""
-    return write_archives(resolve_revisits(read_archives(manifest)), folder, min_bytes)
+    """Read archives, resolve their revisits, and write them anew with each payload once.
+
+    A revisit whose original isn't in these archives is written again as it was.
+    """
+    records = resolve_revisits(read_archives(manifest))
+    columns = ["record_id", "payload_digest", "uri", "payload", "payload_bytes", "refers_to", "refers_to_uri"]
+    marked = mark_revisits(records.where("payload is not null"), min_bytes).select(columns)
+    return _write(marked.unionByName(records.where("payload is null").select(columns)), folder, None)
 
 
 def archive_report(spark: SparkSession, base: str) -> DataFrame:
