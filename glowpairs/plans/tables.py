@@ -17,6 +17,7 @@ from ..config import DEFAULT, SPLITS
 from ..operators import audit
 from ..operators import catalog as cat
 from ..operators import pairs as pr
+from ..operators import passages
 from ..operators import profile as pf
 from ..operators import recommend as rc
 from ..operators import reports as rp
@@ -412,6 +413,10 @@ def recommend_products(spark: SparkSession, base: str) -> DataFrame:
     return rc.recommend_products(table(spark, base, "user_questions"), usable, _catalog(spark, base))
 
 
+def find_review_passages(spark: SparkSession, base: str) -> DataFrame:
+    return passages.find_passages(table(spark, base, "user_questions"), join_catalog(spark, base))
+
+
 def find_rating_shifts(spark: SparkSession, base: str) -> DataFrame:
     return trends.find_rating_shifts(raw_reviews(spark, base, arrival=False))
 
