@@ -1,7 +1,6 @@
 """Made-up feed lines that repeat a key or only look like one object, in files, tables and the stream."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from glowpairs.sources import feeds
 from glowpairs.streaming.feed import split_feed_batch
