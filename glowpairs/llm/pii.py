@@ -24,6 +24,7 @@ PATTERNS = {
 KINDS = [*PATTERNS, "term"]
 #: A run of letters with no letter or digit beside it.
 WORD = r"(?<![\p{L}\p{N}])\p{L}{2,}+(?![\p{L}\p{N}])"
+BLOCK = 1024
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -49,22 +50,35 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def find_all(text: Column, pattern: Column, kind: int) -> Column:
-    """Spans of all matches, in code points: the text between matches gives the positions."""
-    between = F.split(text, pattern, -1)
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with the value computed once however often the body uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it, in n log n steps.
+
+    Every pass reaches twice as far back as the one before. Growing an array step by step would
+    copy it each time, which takes hours for a log file with a hundred thousand addresses.
+    """
+    passes = F.ceil(F.log2(F.greatest(F.size(values), F.lit(1)))).cast("int")
+    reaches = F.transform(F.sequence(F.lit(0), passes), lambda k: F.pow(F.lit(2.0), k).cast("int"))
+    return F.aggregate(reaches, values, lambda so_far, reach: F.transform(
+        so_far, lambda x, i: combine(x, F.coalesce(F.get(so_far, i - reach), F.lit(0)))))
+
+
+def _sums(values: Column) -> Column:
+    return _running(values, lambda x, earlier: x + earlier)
 
-    def step(state: Column, pair: Column) -> Column:
-        begin = state["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        pair["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found,
-                       lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, start, step, lambda state: state["spans"])
+def find_all(text: Column, pattern: Column, kind: int) -> Column:
+    """Spans of all matches, in code points: the text between matches gives the positions."""
+    pairs = F.zip_with(F.split(text, pattern, -1), F.regexp_extract_all(text, pattern, F.lit(0)),
+                       lambda gap, value: F.struct(F.length(gap).alias("gap"), value.alias("value")))
+    sizes = lambda p: F.transform(p, lambda x: x["gap"] + F.coalesce(F.length(x["value"]), F.lit(0)))
+    spans = lambda p: F.zip_with(p, _let(sizes(p), _sums), lambda x, end: F.struct(
+        (end - F.length(x["value"])).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), x["value"].alias("value")))
+    return _let(pairs, lambda p: F.filter(spans(p), lambda s: s["value"].isNotNull()))
 
 
 def base_spans(text: Column) -> Column:
@@ -78,34 +92,63 @@ def base_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*parts))
 
 
-def _replace(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
-    """The text with `label(state, span)` for each span; `state.at` is where the last one ended."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+def _blocks(text: Column) -> Column:
+    """The text in blocks of `BLOCK` code points, so that reading a part doesn't start at its beginning."""
+    return F.regexp_extract_all(text, F.lit(r"(?s).{1,%d}" % BLOCK), F.lit(0))
+
+
+def _part(blocks: Column, start: Column, end: Column) -> Column:
+    """The text from `start` to before `end`."""
+    first = F.floor(start / BLOCK).cast("int")
+    # Not `slice`, which copies the whole array first.
+    some = F.transform(F.sequence(first, F.floor(F.greatest(start, end) / BLOCK).cast("int")), lambda k: F.get(blocks, k))
+    return F.substring(F.array_join(some, ""), start - first * BLOCK + 1, F.greatest(end - start, F.lit(0)))
 
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.concat(state["parts"], F.array(gap, label(state, s))).alias("parts"))
 
-    done = F.aggregate(spans, start, step, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
+def _replace(text: Column, spans: Column, label: Callable[[Column, Column], Column]) -> Column:
+    """The text with `label(at, span)` for each span; the spans before it end at `at`."""
+    def build(blocks: Column, found: Column) -> Column:
+        ends = _let(F.transform(found, lambda s: s["end"]), lambda e: _running(e, F.greatest))
+        parts = _let(ends, lambda e: F.concat(
+            F.transform(found, lambda s, i: _let(F.coalesce(F.get(e, i - 1), F.lit(0)), lambda at: F.concat(
+                _part(blocks, at, F.greatest(s["start"], at)), label(at, s)))),
+            F.array(_part(blocks, F.element_at(e, -1), F.greatest(F.length(text), F.element_at(e, -1))))))
+        return F.array_join(parts, "")
+
+    done = _let(_blocks(text), lambda blocks: _let(spans, lambda found: build(blocks, found)))
     return F.when(F.size(spans) > 0, done).otherwise(text)
 
 
 def _blank(text: Column, spans: Column) -> Column:
     """The text with spaces in place of its spans, so that all other places stay the same."""
-    return _replace(text, spans, lambda state, s: F.repeat(
-        F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], state["at"]), F.lit(0))))
+    return _replace(text, spans, lambda at, s: F.repeat(
+        F.lit(" "), F.greatest(s["end"] - F.greatest(s["start"], at), F.lit(0))))
 
 
 def _pieces(text: Column, size: int = 512) -> Column:
     """`at, piece`: the text in pieces of about `size` characters that cut no word."""
     parts = F.regexp_extract_all(text, F.lit(r"(?s).{1,%d}[\p{L}\p{N}]*+" % size), F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<at:int,piece:string>>").alias("pieces"))
-    return F.aggregate(parts, start, lambda state, part: F.struct(
-        (state["at"] + F.length(part)).alias("at"),
-        F.concat(state["pieces"], F.array(F.struct(state["at"].alias("at"), part.alias("piece")))).alias("pieces")),
-        lambda state: state["pieces"])
+    return _let(parts, lambda p: F.zip_with(
+        p, _let(F.transform(p, F.length), _sums),
+        lambda piece, end: F.struct((end - F.length(piece)).alias("at"), piece.alias("piece"))))
+
+
+def _outside(terms: Column, spans: Column) -> Column:
+    """The terms that overlap no span.
+
+    In the order of term ends and span starts, a term overlaps one of the spans before it if
+    the furthest of their ends lies past the term's start.
+    """
+    def entry(at: str, order: int, reach: Column, s: Column) -> Column:
+        return F.struct(s[at].alias("at"), F.lit(order).alias("order"), reach.alias("reach"), s.alias("span"))
+
+    merged = F.array_sort(F.concat(F.transform(terms, lambda t: entry("end", 0, F.lit(0), t)),
+                                   F.transform(spans, lambda s: entry("start", 1, s["end"], s))))
+    return _let(merged, lambda m: F.transform(
+        F.filter(F.zip_with(m, _let(F.transform(m, lambda x: x["reach"]), lambda r: _running(r, F.greatest)),
+                            lambda x, reach: F.struct(x["order"].alias("order"), x["span"].alias("span"), reach.alias("reach"))),
+                 lambda x: (x["order"] == 0) & (x["reach"] <= x["span"]["start"])),
+        lambda x: x["span"]))
 
 
 def _sketch(words: Column) -> Column:
@@ -149,8 +192,9 @@ def disclosing_words(based: DataFrame, everywhere: DataFrame, min_disclosure: fl
     # A value in few documents can't be in half of a common word's, so such pairs aren't made.
     repeated = holding.join(values.where("holders > 1").select("value", "holders"), "value")
     words = (based.where("size(near) > 0").dropDuplicates(["key"])
-             .join(repeated.select("key").distinct(), "key", "left_semi")
-             .select("key", F.explode("words").alias("term")).join(everywhere, "term"))
+             .join(repeated.groupBy("key").agg(F.max("holders").alias("most")), "key")
+             .select("key", "most", F.explode("words").alias("term")).join(everywhere, "term")
+             .where(F.col("documents") * min_disclosure <= F.col("most")).drop("most"))
     together = (words.join(repeated, "key").where(F.col("documents") * min_disclosure <= F.col("holders"))
                 .groupBy("term", "value").agg(F.count("*").alias("together"), F.sum("first").alias("evidence")))
 
@@ -163,11 +207,12 @@ def disclosing_words(based: DataFrame, everywhere: DataFrame, min_disclosure: fl
     pairs = (closest.join(together, ["term", "value"], "full").na.fill(1, ["together"])
              .join(everywhere, "term").where(F.col("together") >= min_disclosure * F.col("documents"))
              .join(values, "value").withColumn("size", size)
-             .join(F.broadcast(rivals), "size").crossJoin(F.broadcast(total)))
+             .join(F.broadcast(rivals), "size").crossJoin(F.broadcast(total))
+             .crossJoin(F.broadcast(values.agg(F.count("*").alias("protected")))))
     choices = F.col("documents") - F.col("together") + 1
     anywhere = F.pow(choices * F.col("reach") / F.col("total"), F.greatest(F.coalesce("evidence", F.lit(1)), F.lit(1)))
     beside = choices * 2 * F.col("distance") * F.col("texts") / F.col("total")
-    return (pairs.where(F.col("rivals") * F.least(anywhere, beside) <= max_chance)
+    return (pairs.where(F.col("rivals") * F.col("protected") * F.least(anywhere, beside) <= max_chance)
             .select("term").distinct())
 
 
@@ -179,10 +224,11 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The protected values are those that the patterns find. A word discloses one if knowing the
     word makes the value likely: of all documents that have the word, at least `min_disclosure`
     have the value too. Rare words meet that by accident, so the score is smoothed by chance:
-    were all words dealt out at random, at most `max_chance` words as rare as this one would
-    share so many texts with the value, or stand so close to it (within `window` characters).
-    So a name right beside an address is found if both occur once, and a name far from it if
-    they share several texts. Texts that are alike count once as evidence. Disclosing words
+    were all words dealt out at random, at most `max_chance` pairs of a protected value and a word
+    as rare as this one would share so many texts, or stand so close (within `window` characters).
+    So the more there is to meet by accident, the more evidence a word needs: a name beside an
+    address is found in a small corpus if both occur once, and in a large one if they share
+    several texts. Texts that are alike count once as evidence. Disclosing words
     are reported as kind `term` at each of their places in all texts.
 
     Document frequencies are counted over all whole texts, one partial count per task. Null
@@ -199,12 +245,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = once(texts, "spans", base_spans(F.col("text")))
     found = once(found, "rest", F.when(F.size("spans") > 0, _blank(F.col("text"), F.col("spans"))).otherwise(F.col("text")))
     found = once(found, "all", F.regexp_extract_all("rest", F.lit(WORD), F.lit(0)))
+    found = once(found, "blocks", F.when(F.size("spans") > 0, _blocks(F.col("rest"))))
     length = F.length("text")
     near = F.transform("spans", lambda s: F.struct(
         F.lower(s["value"]).alias("value"), s["start"].alias("start"), s["end"].alias("end"),
         F.greatest(s["start"] - window, F.lit(0)).alias("from"), (s["end"] + window).alias("to"), length.alias("length"),
-        F.substring(F.col("rest"), F.greatest(s["start"] - window, F.lit(0)) + 1,
-                    s["end"] + window - F.greatest(s["start"] - window, F.lit(0))).alias("around")))
+        _part(F.col("blocks"), F.greatest(s["start"] - window, F.lit(0)), s["end"] + window).alias("around")))
     based = materialize(
         found.select("key", "spans", length.alias("length"), _sketch(F.col("all")).alias("sketch"), near.alias("near"),
                      F.when(F.size("spans") > 0, lowered(F.col("all"))).alias("words")),
@@ -222,15 +268,15 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     extra = (placed.join(telling, "term", "left_semi")
              .select("key", F.struct("start", F.lit(4).alias("kind"), "end", F.col("term").alias("value")).alias("span"))
              .groupBy("key").agg(F.collect_set("span").alias("terms")))
-    outside = F.filter("terms", lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
+    both = F.array_sort(F.concat("spans", _outside(F.col("terms"), F.col("spans"))))
     return based.select("key", "spans").join(extra, "key", "left").select(
-        "key.doc_id", F.array_sort(F.concat("spans", F.coalesce(outside, F.array().cast(SPAN)))).alias("spans"))
+        "key.doc_id", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(both).alias("spans"))
 
 
 def mask(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlaps are masked once."""
     label = lambda kind: F.element_at(F.array(*[F.lit(f"[{k.upper()}]") for k in KINDS]), kind + 1)
-    return _replace(text, spans, lambda state, s: F.when(s["start"] >= state["at"], label(s["kind"])).otherwise(""))
+    return _replace(text, spans, lambda at, s: F.when(s["start"] >= at, label(s["kind"])).otherwise(""))
 
 
 def _listed(spans: Column) -> Column:
