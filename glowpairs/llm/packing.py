@@ -121,11 +121,16 @@ def pack(items: DataFrame, capacity: int = 1024, most_open: int = 4096, length_c
             .mapInArrow(run, out))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024,
+                   keep_ids: bool = False) -> DataFrame:
     """Tokenize whole documents and pack them: `doc_id, piece, start, length, ids_crc32,
-    sequence_id, offset`. Only lengths and checksums are shuffled."""
+    sequence_id, offset`. Only lengths and checksums are shuffled, unless `keep_ids` asks for
+    the pieces' token ids too, as `ids` (little-endian unsigned 32-bit numbers)."""
     pieces = tokenized_pieces(docs, tokenizer, end_id, capacity)
-    return pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), capacity)
+    ids = ["ids"] if keep_ids else []
+    items = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *ids)
+    # The checksum tells documents apart that share an id, so that a restarted task sorts them alike.
+    return pack(items, capacity, order=("doc_id", "piece", "ids_crc32"))
 
 
 def packing_report(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:

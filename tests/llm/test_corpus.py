@@ -392,6 +392,22 @@ def test_stages_tell_texts_apart_that_share_an_id(spark):
     assert packed.where("piece = 0").count() == len(clean)
 
 
+def test_stages_keep_columns_of_any_name_and_fill_languages(spark, tokenizer):
+    import corpus_pipeline as pipeline
+    # Made up: the languages, the address and the column names, which are those used inside.
+    given = [(i, prose(40, 60 + i), "aa" if i else None, "k", "p", "o") for i in range(4)]
+    given.append((9, prose(40, 70) + " zed@mail.example", None, None, "q", None))
+    now = spark.createDataFrame(given, "doc_id long, text string, lang string, _key string, _personal string, _others string")
+    for _, stage in pipeline.STAGES[:-1]:
+        now = stage(spark, now, "")
+    want = [(i, t.replace("zed@mail.example", "[EMAIL]"), "aa", *more) for i, t, _, *more in given]
+    assert rows(now) == sorted(want, key=repr)
+    model = words.load_tokenizer(tokenizer)
+    texts = {r.doc_id: r.text for r in now.collect()}
+    for r in pipeline.packed(spark, now, "").collect():
+        assert np.frombuffer(r.ids, "<u4").tolist() == model.encode(texts[r.doc_id], add_special_tokens=False).ids + [2]
+
+
 @pytest.mark.parametrize("lang", ["made-up", None])
 def test_texts_with_letters_stay_with_or_without_known_languages(spark, lang):
     from corpus_pipeline import known_language
