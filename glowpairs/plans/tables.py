@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, SPLITS
 from ..operators import audit
 from ..operators import catalog as cat
+from ..operators import insights
 from ..operators import pairs as pr
 from ..operators import passages
 from ..operators import profile as pf
 from ..operators import recommend as rc
+from ..operators import repair
 from ..operators import reports as rp
 from ..operators import reviews as rev
 from ..operators import split as sp
@@ -428,6 +430,25 @@ def count_reviewers(spark: SparkSession, base: str) -> DataFrame:
     return trends.count_reviewers(trends.all_products(monthly))
 
 
+def find_alternatives(spark: SparkSession, base: str) -> DataFrame:
+    return insights.find_alternatives(raw_reviews(spark, base, arrival=False))
+
+
+def rate_by_skin_type(spark: SparkSession, base: str) -> DataFrame:
+    return insights.rate_by_skin_type(rev.usable_reviews(raw_reviews(spark, base, arrival=False)), _catalog(spark, base))
+
+
+def restore_product_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Write the reviews with restored ids as a table that a build can read, and report what changed."""
+    restored = storage.materialize(repair.restore_product_ids(raw_reviews(spark, base)),
+                                   storage.scratch_path(spark, "restored-reviews"))
+    return repair.restored_id_report(restored)
+
+
+def predict_missing_ratings(spark: SparkSession, base: str) -> DataFrame:
+    return repair.predict_ratings(rev.usable_reviews(raw_reviews(spark, base, arrival=False)))
+
+
 # -- raw feeds -------------------------------------------------------------------------
 
 def _feed(spark, base, feed):

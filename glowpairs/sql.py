@@ -9,6 +9,7 @@ from __future__ import annotations
 from .config import (COMPLAINT_PHRASES, CONCERN_LEXICON, DEFAULT, PAIR_SYSTEM_PROMPT, SKIN_LEXICON,
                      TRAINING_SYSTEM_PROMPT)
 from .operators import catalog as cat
+from .operators import insights, repair
 from .operators import reviews as rev
 
 
@@ -34,6 +35,20 @@ select product_id, clean_text,
 from ({rev.CLEAN_REVIEWS_SQL})
 """
 
+RATE_BY_SKIN_TYPE_SQL = f"""
+with d as (
+  select product_id, clean_text, coalesce(avg(rating), 3.0) as rating, {_skin_list('clean_text')} as labels
+  from ({rev.USABLE_REVIEWS_SQL}) where product_id in (select product_id from ({cat.CLEAN_CATALOG_SQL})) group by 1, 2
+), l as (select distinct product_id, unnest(labels) as skin_type from d)
+select product_id, skin_type, count_if(list_contains(labels, skin_type)) as reviews,
+       avg(rating) filter (list_contains(labels, skin_type)) as avg_rating,
+       count_if(not list_contains(labels, skin_type)) as other_reviews,
+       avg(rating) filter (not list_contains(labels, skin_type)) as other_avg_rating,
+       case when round(avg(rating) filter (list_contains(labels, skin_type)), 1) >= 4 then 'positive'
+            when round(avg(rating) filter (list_contains(labels, skin_type)), 1) >= 3 then 'mixed' else 'negative' end as verdict
+from l join d using (product_id) group by 1, 2
+"""
+
 TAG_CONCERN_SQL = f"""
 select product_id, clean_text, {_concern('clean_text')} as concern from ({rev.CLEAN_REVIEWS_SQL})
 """
@@ -441,4 +456,7 @@ def oracle_queries() -> dict[str, str]:
         "verified_histogram": VERIFIED_HISTOGRAM_SQL,
         "output_length_histogram": OUTPUT_LENGTH_HISTOGRAM_SQL,
         "stage_funnel": STAGE_FUNNEL_SQL,
+        "find_alternatives": insights.FIND_ALTERNATIVES_SQL,
+        "rate_by_skin_type": RATE_BY_SKIN_TYPE_SQL,
+        "restore_product_ids": repair.RESTORED_ID_REPORT_SQL,
     }
