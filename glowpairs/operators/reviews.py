@@ -27,15 +27,22 @@ def resolve_product_id(reviews: DataFrame) -> DataFrame:
         "product_id", F.when(pa.isNotNull() & (pa != ""), pa).otherwise(F.col("asin")))
 
 
-def clean_text_expr(text: Column) -> Column:
+def _collapsed_text(text: Column) -> Column:
     """Decode entities once, blank out markup and bracket tokens, collapse white space."""
-    t = F.when(text.isNotNull() & (text != ""), text)
-    t = collapse_ws(replace_markup(decode_entities(t)))
+    return collapse_ws(replace_markup(decode_entities(text)))
+
+
+def clean_text_expr(text: Column) -> Column:
+    """Clean text as one expression, null where nothing is left."""
+    t = _collapsed_text(text)
     return F.when(t != "", t)
 
 
 def clean_review_text(df: DataFrame, col: str = "text") -> DataFrame:
-    return with_columns_once(df, {"clean_text": clean_text_expr(F.col(col))})
+    """Add `clean_text`, null where nothing is left. That is decided on the finished column, since a
+    generator runs an expression as often as it names it."""
+    clean = with_columns_once(df, {"clean_text": _collapsed_text(F.col(col))})
+    return clean.withColumn("clean_text", F.when(F.col("clean_text") != "", F.col("clean_text")))
 
 
 def drop_unusable_reviews(df: DataFrame) -> DataFrame:
@@ -46,7 +53,7 @@ def drop_unusable_reviews(df: DataFrame) -> DataFrame:
 
 def add_word_count(df: DataFrame, normalized: bool = False) -> DataFrame:
     wc = normalized_word_count if normalized else word_count
-    return df.withColumn("word_count", wc(F.col("clean_text")))
+    return with_columns_once(df, {"word_count": wc(F.col("clean_text"))})
 
 
 def filter_min_words(df: DataFrame, n: int = 20, normalized: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 import re
 
+from glowpairs.operators import reviews as rev
 from glowpairs.plans import build as bd
 from glowpairs.plans import tables as t
 
@@ -51,3 +52,11 @@ def test_every_profile_shuffle_is_combined_first(spark, data_dir):
     assert len(shuffles) == 3
     for i in shuffles:
         assert "Aggregate" in lines[i + 1] and "partial_" in lines[i + 1], lines[i + 1]
+
+
+def test_long_texts_are_cleaned_once_per_row(spark):
+    reviews = spark.createDataFrame([("p", " <b>a  b</b> "), ("p", " <i> "), ("p", None)], "product_id string, text string")
+    kept = rev.filter_min_words(rev.drop_unusable_reviews(rev.clean_review_text(reviews)), 2)
+    assert [tuple(r) for r in kept.select("clean_text", "word_count").collect()] == [("a b", 2)]
+    plan = kept._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("<[^>]+>") == 1 and plan.count("split(") == 1
