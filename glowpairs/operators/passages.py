@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.layout import with_columns_once
 from ..plans.storage import materialize, scratch_path
 
 CELLS = 4_000_000
@@ -24,12 +25,39 @@ def terms(text: Column) -> Column:
 def cut_passages(reviews: DataFrame, words: int = 40) -> DataFrame:
     """`product_id, passage, terms, passage_id`: clean texts in pieces of `words` words, equal pieces
     of one product once."""
-    every = F.split("clean_text", " ")
-    pieces = F.transform(F.sequence(F.lit(1), F.size(every), F.lit(words)), lambda i: F.array_join(F.slice(every, i, words), " "))
-    return (reviews.select("product_id", F.explode(pieces).alias("passage")).distinct()
+    # A column of its own, or a long text would be split again for each of its pieces.
+    split = with_columns_once(reviews.select("product_id", "clean_text"), {"every": F.split("clean_text", " ")})
+    pieces = F.transform(F.sequence(F.lit(1), F.size("every"), F.lit(words)), lambda i: F.array_join(F.slice("every", i, words), " "))
+    return (split.select("product_id", F.explode(pieces).alias("passage")).distinct()
             .withColumns({"terms": terms(F.col("passage")), "passage_id": F.monotonically_increasing_id()}))
 
 
+def _occurrences(lists: pa.ListArray, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Where and how often some words occur in lists of terms: word and list numbers, ordered by word,
+    with their counts; and the length of each list."""
+    sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
+    found = pc.fill_null(pc.index_in(lists.flatten(), value_set=words), -1).to_numpy()
+    place = np.repeat(np.arange(len(sizes)), sizes)[found >= 0]
+    cells, often = np.unique(found[found >= 0].astype(np.int64) * len(sizes) + place, return_counts=True)
+    return *np.divmod(cells, max(len(sizes), 1)), often, sizes
+
+
+def _holders(passages: DataFrame, vocabulary: list[str]) -> dict[str, int]:
+    """How many passages hold each word. Every task sends one count per word, and no other term."""
+    shared = passages.sparkSession.sparkContext.broadcast(pa.array(vocabulary, pa.string()))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = shared.value
+        held = np.zeros(len(words), np.int64)
+        for batch in batches:
+            held += np.bincount(_occurrences(batch.column(0), words)[0], minlength=len(words))
+        some = np.flatnonzero(held)
+        yield pa.record_batch([words.take(pa.array(some)), pa.array(held[some])], names=["term", "d"])
+
+    counts = passages.select("terms").mapInArrow(run, "term string, d long")
+    return dict(counts.groupBy("term").agg(F.sum("d")).collect())
+
+
 def _best(passages: DataFrame, asked: list, rarity: dict[str, float], mean_terms: float, k: int) -> DataFrame:
     """The k best passages for each of some questions, within every batch of passages."""
     vocabulary = sorted(rarity)
@@ -47,12 +75,7 @@ def _best(passages: DataFrame, asked: list, rarity: dict[str, float], mean_terms
         words, wanted, rare, ids = shared.value
         step = max(CELLS // len(ids), 1)
         for batch in (b.slice(at, step) for b in batches for at in range(0, b.num_rows, step)):
-            lists = batch.column(1)
-            sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
-            found = pc.fill_null(pc.index_in(lists.flatten(), value_set=words), -1).to_numpy()
-            place = np.repeat(np.arange(len(sizes)), sizes)[found >= 0]
-            cells, often = np.unique(found[found >= 0].astype(np.int64) * len(sizes) + place, return_counts=True)
-            term, place = np.divmod(cells, len(sizes))
+            term, place, often, sizes = _occurrences(batch.column(1), words)
             weight = rare[term] * 2.2 * often / (often + 0.3 + 0.9 * sizes[place] / mean_terms)
             scores = np.zeros((len(ids), len(sizes)))
             edges = np.flatnonzero(np.diff(term, prepend=-1, append=-1))
@@ -86,16 +109,13 @@ def find_passages(questions: DataFrame, reviews: DataFrame, k: int = 5, words: i
     blocks = -(-sets.count() // block)
     if not n or not blocks:
         return spark.createDataFrame([], "question_id long, rank int, product_id string, passage string, score double")
-    used = sets.select(F.explode("terms").alias("term")).distinct()
-    holders = materialize(passages.select(F.explode(F.array_distinct("terms")).alias("term")).join(used, "term")
-                          .groupBy("term").agg(F.count("*").alias("d")), scratch_path(spark, "term-counts"))
     found = None
     for i in range(blocks):
         part = sets.where(F.pmod(F.xxhash64("set_id"), F.lit(blocks)) == i)
-        known = holders.join(part.select(F.explode("terms").alias("term")).distinct(), "term", "left_semi").collect()
         some = part.collect()
-        if some and known:
-            rarity = {r.term: math.log(1 + (n - r.d + 0.5) / (r.d + 0.5)) for r in known}
+        known = _holders(passages, sorted({t for q in some for t in q.terms})) if some else {}
+        if known:
+            rarity = {term: math.log(1 + (n - d + 0.5) / (d + 0.5)) for term, d in known.items()}
             best = _best(passages, some, rarity, mean_terms, k)
             found = best if found is None else found.unionByName(best)
     if found is None:

@@ -46,3 +46,11 @@ def test_passages_equal_scoring_all_of_them(spark, monkeypatch, block, cells):
 def test_no_reviews_give_no_passages(spark):
     none = spark.createDataFrame([], "product_id string, clean_text string")
     assert passages.find_passages(spark.createDataFrame(QUESTIONS, "question_id long, question string"), none).isEmpty()
+
+
+def test_long_texts_are_split_once(spark):
+    reviews = spark.createDataFrame([("P", "a b c d e")], "product_id string, clean_text string")
+    cut = passages.cut_passages(reviews, 2)
+    assert sorted(r.passage for r in cut.collect()) == ["a b", "c d", "e"]
+    plan = cut._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
