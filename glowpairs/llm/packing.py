@@ -74,7 +74,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int
                 cuts = [0, *range((n - 1) % capacity + 1, n + 1, capacity)]
                 rows += [(doc_id, k, a, b - a, data[4 * a:4 * b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 held += len(data)
-                if held > 16 << 20:
+                if held > 4 << 20:
                     yield _batch(rows)
                     rows, held = [], 0
             if rows:

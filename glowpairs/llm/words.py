@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 #: A space before white space, at the end, or beside a special token needs the slow split.
 SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 4 << 20
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -106,7 +106,7 @@ class TextEncoder:
     The first `most` pieces, which hold nearly all common words, are remembered for later texts.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000):
+    def __init__(self, path: str, most: int = 250_000):
         self.tokenizer, self.splitter, self.most = load_tokenizer(path), PieceSplitter(path), most
         self.known = pa.array([], pa.large_string())
         self.sizes, self.values = np.zeros(0, np.int64), np.zeros(0, np.uint32)
