@@ -44,9 +44,14 @@ def review_key(product_id, clean_text):
 
 
 def _earliest(reviews: pd.DataFrame) -> pd.DataFrame:
-    """One record per key: the earliest, then the one the build would keep."""
+    """One record per key: the earliest, then the one the build would keep. Only records that share
+    a key are sorted."""
+    repeated = reviews["key"].duplicated(keep=False)
+    if not repeated.any():
+        return reviews
     order = ["arrived_at", "helpful_vote", "rating", "verified_purchase", "user_id", "timestamp"]
-    return reviews.sort_values(order, ascending=[True] + [False] * 5, kind="stable").drop_duplicates("key")
+    first = reviews[repeated].sort_values(order, ascending=[True] + [False] * 5, kind="stable").drop_duplicates("key")
+    return pd.concat([reviews[~repeated], first])
 
 
 def _earliest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

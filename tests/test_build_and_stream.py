@@ -215,3 +215,16 @@ def test_stream_state_holds_no_review_text(spark):
 
     short, long = state_bytes(30), state_bytes(3000)
     assert 0 < long <= short * 1.05
+
+
+def test_earliest_record_of_repeated_keys():
+    import pandas as pd
+
+    from glowpairs.streaming.reviews import _earliest
+    rows = [(b"a", 2, 9), (b"b", 5, 1), (b"a", 1, 3), (b"a", 1, 4)]
+    frame = pd.DataFrame(rows, columns=["key", "arrived_at", "helpful_vote"]).assign(
+        rating=3.0, verified_purchase=False, user_id="u", timestamp=0)
+    found = _earliest(frame)
+    assert sorted(zip(found["key"], found["arrived_at"], found["helpful_vote"])) == [(b"a", 1, 4), (b"b", 5, 1)]
+    alone = frame.iloc[:2]
+    assert _earliest(alone) is alone
