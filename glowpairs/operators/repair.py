@@ -96,7 +96,9 @@ def predict_ratings(usable: DataFrame, folds: int = 3, features: int = 1 << 15)
     pairs = F.transform("words", lambda w, i: F.concat_ws(" ", w, F.get("words", i + 1)))
     counts = HashingTF(inputCol="terms", outputCol="counts", numFeatures=features, binary=True).transform(
         words.withColumn("terms", F.concat("words", pairs)))
-    texts = Normalizer(inputCol="counts", outputCol="features").transform(counts)
+    # Written once, as each fold's training and predictions read the features several times.
+    texts = materialize(Normalizer(inputCol="counts", outputCol="features").transform(counts).select(
+        *reviews.columns, "features"), scratch_path(usable.sparkSession, "rated-features"))
     learner = LinearRegression(labelCol="rating", predictionCol="predicted_rating", regParam=0.001, maxIter=30,
                                standardization=False, solver="l-bfgs")
     rated_folds = {r.fold for r in reviews.where("rating is not null").select("fold").distinct().collect()}
