@@ -15,6 +15,10 @@ from tokenizers import Tokenizer
 #: A space before white space, at the end, or beside a special token needs the slow split.
 SPACE = r"[\s\v\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 SLICE_BYTES = 4 << 20
+#: Marks that many tokenizers cut off the word before them, and words that may end in one.
+MARKS = ".,;:!?"
+PLAIN_WORD = f"^ ?[A-Za-z]+[{MARKS}]?$"
+PLAIN_TEXT = f"[A-Za-z {MARKS}]*"
 
 
 def load_tokenizer(path: str) -> Tokenizer:
@@ -42,6 +46,12 @@ class PieceSplitter:
         specials = sorted((t["content"] for t in rules["added_tokens"]), key=len, reverse=True)
         self.special = "|".join(map(re.escape, specials)) or r"(?!)"
         self.slow = "|".join([f" {SPACE}| $", *map(re.escape, specials)]) if known else None
+        steps = rules["normalizer"] or {"normalizers": []}
+        steps = steps.get("normalizers", [steps])
+        harmless = all(s["type"] in ("NFC", "Lowercase") or s.get("pattern") == {"Regex": r"\s+"} for s in steps)
+        worded = known or r"[\\p{L}]+" in pre and r"[^\\s\\p{L}\\p{N}]+" in pre
+        self.cuts_marks = self.cuts and harmless and worded and not any(re.fullmatch(PLAIN_TEXT, x) for x in specials)
+        self.lowers = self.cuts_marks and any(s["type"] == "Lowercase" for s in steps)
 
     def pieces(self, text: str) -> list[str]:
         """The slow split, right for every text."""
@@ -53,6 +63,22 @@ class PieceSplitter:
             out += [first, *((" " + x for x in rest) if self.keeps_space else rest)]
         return [x for x in out if x]
 
+    def stems(self, pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The pieces without a mark at their end, and that mark's place in `MARKS` or -1.
+
+        Only where the tokenizer cuts there anyway. If it ignores case, the stems are in lower case.
+        Far fewer of them are distinct.
+        """
+        marks = np.full(len(pieces), -1)
+        if not self.cuts_marks:
+            return pieces, marks
+        plain = pc.match_substring_regex(pieces, PLAIN_WORD)
+        stems = pc.ascii_rtrim(pc.ascii_lower(pieces) if self.lowers else pieces, MARKS)
+        stems = pc.if_else(plain, stems, pieces)
+        for i, mark in enumerate(MARKS):
+            marks[pc.and_(plain, pc.ends_with(pieces, mark)).to_numpy(zero_copy_only=False)] = i
+        return stems, marks
+
     def split(self, texts: pa.Array) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
         """For slices of the texts: their distinct pieces, and each text's piece numbers."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
@@ -108,8 +134,8 @@ class TextEncoder:
 
     def __init__(self, path: str, most: int = 250_000):
         self.tokenizer, self.splitter, self.most = load_tokenizer(path), PieceSplitter(path), most
-        self.known = pa.array([], pa.large_string())
-        self.sizes, self.values = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        self.known = pa.array(list(MARKS), pa.large_string())
+        self.sizes, self.values = self._encode(self.known)
 
     def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sizes, values = [], array("I")
@@ -123,20 +149,26 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn, as the tokenizer gives them without special tokens."""
         for pieces, codes in self.splitter.split(texts):
-            row = pc.index_in(pieces, value_set=self.known)
-            new = pieces.filter(row.is_null())
+            stems, marks = self.splitter.stems(pieces)
+            found = stems.dictionary_encode()
+            row = pc.index_in(found.dictionary, value_set=self.known)
+            new = found.dictionary.filter(row.is_null())
             row = pc.fill_null(row, -1).to_numpy().astype(np.int64)
             row[row < 0] = len(self.known) + np.arange(len(new))
             more, ids = self._encode(new)
-            sizes, values = np.concatenate([self.sizes, more]), np.concatenate([self.values, ids])
-            starts = np.cumsum(sizes) - sizes
+            sizes, values = np.concatenate([self.sizes, more, [0]]), np.concatenate([self.values, ids])
+            # A piece is its stem and its mark; without a mark, the last row, which has no ids.
+            parts = np.stack([row[found.indices.to_numpy()], marks], axis=1)
+            piece_values = values[expand(parts.ravel() % len(sizes), sizes, np.cumsum(sizes) - sizes)]
+            piece_sizes = sizes[parts].sum(axis=1)
             keep = max(min(self.most - len(self.known), len(new)), 0)
             if keep:
                 self.known = pa.concat_arrays([self.known, new[:keep]])
                 self.sizes = sizes[:len(self.known)]
                 self.values = values[:int(self.sizes.sum())]
+            starts = np.cumsum(piece_sizes) - piece_sizes
             for code in codes:
-                yield values[expand(row[code], sizes, starts)]
+                yield piece_values[expand(code, piece_sizes, starts)]
 
 
 _encoders: dict[str, TextEncoder] = {}

@@ -282,6 +282,16 @@ def test_pieces_encode_as_the_whole_text(file):
         assert [x.tolist() for x in words.TextEncoder(path, most).encode(pa.array(texts))] == want
 
 
+@pytest.mark.parametrize("file, stems", [("byte_bpe_50k.json", 3), ("word_bpe_49k.json", 1)])
+def test_words_with_marks_are_encoded_once(file, stems):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+    text = "Serum serum, serum. serum! Serum? serum; Serum: serum"
+    encoder = words.TextEncoder(path)
+    known = len(encoder.known)
+    assert next(encoder.encode(pa.array([text]))).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder.known) - known == stems
+
+
 def test_archives(spark):
     pages = [(i, u, None if t is None else t.encode(), "x") for i, (u, t) in enumerate(
         [("http://a.example/é x", "<p>1</p>"), (None, None), ("http://b.example", ""), ("http://c.example", "<p>1</p>"),
