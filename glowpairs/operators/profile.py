@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import COMPLAINT_PHRASES, CONCERN_LEXICON, SKIN_LEXICON
-from ..functions.text import contains_any, word_count
-from .tagging import LOWER
+from ..functions.text import word_count
+from .tagging import with_blocked
 
 COUNT_COLUMNS = ("avg_rating", "review_count", "verified_count", "pos_count", "neg_count")
 PROFILE_COLUMNS = ("product_id", "title", "price_raw", "budget_tier", *COUNT_COLUMNS)
@@ -60,14 +60,12 @@ def _winner(prefix: str, lexicon) -> tuple[Column, Column]:
     return F.when(n > 0, best.getField("label")), F.when(n > 0, n).otherwise(F.lit(0)).cast("long")
 
 
-def quote_aggs(df: DataFrame, min_words: int = 10, blocklist=COMPLAINT_PHRASES) -> list[Column]:
+def quote_aggs(df: DataFrame, min_words: int = 10) -> list[Column]:
     """Top positive quote (unblocked before blocked, then most votes, then text) and top
-    negative quote (most votes, then text), as `min` of a struct."""
+    negative quote (most votes, then text), as `min` of a struct. `df` has a `blocked` column."""
     wc = _wc(df)
-    low = F.col(LOWER) if LOWER in df.columns else F.lower(F.col("clean_text"))
-    blocked = contains_any(low, blocklist)
     pos = F.when(positive() & (wc >= min_words),
-                 F.struct(blocked.alias("blocked"), (-F.col("helpful_vote")).alias("nv"),
+                 F.struct("blocked", (-F.col("helpful_vote")).alias("nv"),
                           F.col("clean_text").alias("t")))
     neg = F.when(negative() & (wc >= min_words),
                  F.struct((-F.col("helpful_vote")).alias("nv"), F.col("clean_text").alias("t")))
@@ -121,9 +119,10 @@ def product_stats(tagged: DataFrame, skin=SKIN_LEXICON, concern=CONCERN_LEXICON,
     concern_label, _ = _winner("__concern", concern)
     listing = [(c, a) for c, a in (("product_title", "title"), ("price_raw", "price_raw"),
                                    ("budget_tier", "budget_tier")) if c in tagged.columns]
+    tagged = with_blocked(tagged, blocklist)
     return (tagged.groupBy("product_id")
             .agg(*[F.max(c).alias(a) for c, a in listing], *count_aggs(),
-                 *vote_aggs(skin, concern), *quote_aggs(tagged, quote_min_words, blocklist))
+                 *vote_aggs(skin, concern), *quote_aggs(tagged, quote_min_words))
             .select("product_id", *[a for _, a in listing], *COUNT_COLUMNS,
                     skin_label.alias("skin_type"), concern_label.alias("concern"),
                     F.col("__pos.t").alias("top_pos"), F.col("__neg.t").alias("top_neg")))
@@ -168,10 +167,8 @@ def select_clean_positives(tagged: DataFrame, blocklist=COMPLAINT_PHRASES, k: in
                            min_words: int = 10) -> DataFrame:
     """Top k positive quotes, taken only from unblocked ones when any exist."""
     wc = _wc(tagged)
-    low = F.col(LOWER) if LOWER in tagged.columns else F.lower(F.col("clean_text"))
-    blocked = contains_any(low, blocklist)
-    cands = (tagged.where(positive() & (wc >= min_words))
-             .select("product_id", "helpful_vote", blocked.alias("blocked"), "clean_text"))
+    cands = (with_blocked(tagged.where(positive() & (wc >= min_words)), blocklist)
+             .select("product_id", "helpful_vote", "blocked", "clean_text"))
     # top k per (product, blocked): at most 2k rows per product survive this step
     top = _ranked(cands, ["product_id", "blocked"], k)
     keep = F.min("blocked").over(Window.partitionBy("product_id"))

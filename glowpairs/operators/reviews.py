@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.entities import decode_entities
+from ..functions.cleaning import clean_text, clean_text_and_phrases
 from ..functions.layout import spread, with_columns_once
-from ..functions.text import collapse_ws, normalized_word_count, replace_markup, word_count
+from ..functions.phrases import found_name
+from ..functions.text import normalized_word_count, word_count
 from .selection import first_by_hash, first_by_order
 
 REVIEW_KEY = ("product_id", "clean_text")
@@ -27,22 +28,18 @@ def resolve_product_id(reviews: DataFrame) -> DataFrame:
         "product_id", F.when(pa.isNotNull() & (pa != ""), pa).otherwise(F.col("asin")))
 
 
-def _collapsed_text(text: Column) -> Column:
-    """Decode entities once, blank out markup and bracket tokens, collapse white space."""
-    return collapse_ws(replace_markup(decode_entities(text)))
-
-
 def clean_text_expr(text: Column) -> Column:
     """Clean text as one expression, null where nothing is left."""
-    t = _collapsed_text(text)
-    return F.when(t != "", t)
+    return clean_text(text)
 
 
-def clean_review_text(df: DataFrame, col: str = "text") -> DataFrame:
-    """Add `clean_text`, null where nothing is left. That is decided on the finished column, since a
-    generator runs an expression as often as it names it."""
-    clean = with_columns_once(df, {"clean_text": _collapsed_text(F.col(col))})
-    return clean.withColumn("clean_text", F.when(F.col("clean_text") != "", F.col("clean_text")))
+def clean_review_text(df: DataFrame, col: str = "text", groups: tuple[tuple[str, ...], ...] = ()) -> DataFrame:
+    """Add `clean_text`, null where nothing is left, and with `groups` of phrases a column
+    (`found_name`) that tells which of them the text holds."""
+    if groups:
+        both = clean_text_and_phrases(F.col(col), groups)
+        return with_columns_once(df, {"clean_text": both["clean_text"], found_name(groups): both["found"]})
+    return with_columns_once(df, {"clean_text": clean_text(F.col(col))})
 
 
 def drop_unusable_reviews(df: DataFrame) -> DataFrame:
@@ -108,24 +105,25 @@ def _no_tap(df: DataFrame, _stage: str) -> DataFrame:
 
 
 def usable_reviews(raw: DataFrame, min_words: int = 20, extra: tuple[str, ...] = (),
-                   tap=_no_tap) -> DataFrame:
+                   tap=_no_tap, groups: tuple[tuple[str, ...], ...] = ()) -> DataFrame:
     """Reviews with a product id and at least `min_words` words of clean text, not
     deduplicated. `tap(df, stage)` may attach metrics (`DataFrame.observe`) to the rows
-    loaded, with text and id, and long enough."""
+    loaded, with text and id, and long enough. `groups` is as for `clean_review_text`."""
     df = tap(raw, "reviews_loaded")
     df = spread(resolve_product_id(df).select(
         "product_id", "text", "rating", "helpful_vote", "verified_purchase", "user_id",
         "timestamp", *extra))
-    df = tap(drop_unusable_reviews(clean_review_text(df).drop("text")), "reviews_with_text_and_id")
-    df = filter_min_words(df, min_words, normalized=True).select(*CLEAN_COLUMNS, *extra)
+    df = tap(drop_unusable_reviews(clean_review_text(df, groups=groups).drop("text")), "reviews_with_text_and_id")
+    df = filter_min_words(df, min_words, normalized=True).select(
+        *CLEAN_COLUMNS, *extra, *([found_name(groups)] if groups else []))
     return tap(df, "reviews_min_words")
 
 
 def clean_reviews(raw: DataFrame, min_words: int = 20, default_rating: float = 3.0,
-                  tap=_no_tap) -> DataFrame:
+                  tap=_no_tap, groups: tuple[tuple[str, ...], ...] = ()) -> DataFrame:
     """The whole review cleaning chain, narrowed to the columns the build uses before the
     dedup shuffle."""
-    return fill_review_defaults(dedup_reviews(usable_reviews(raw, min_words, tap=tap)),
+    return fill_review_defaults(dedup_reviews(usable_reviews(raw, min_words, tap=tap, groups=groups)),
                                 default_rating)
 
 

@@ -32,7 +32,8 @@ from ..operators.profile import (attach_listing, filter_min_reviews, product_per
                                  product_stats)
 from ..operators.reports import dataset_report
 from ..operators.split import assign_splits
-from ..operators.tagging import tag_reviews
+from ..operators.tagging import phrase_groups, tag_reviews
+from ..functions.phrases import found_name
 from ..schemas import PAIR_NAMES
 from ..sources import splits as sinks
 from . import storage
@@ -64,9 +65,13 @@ def _no_tap(df: DataFrame, _stage: str, exprs=None) -> DataFrame:
     return df
 
 
-def prepare_reviews(raw: DataFrame, cfg: BuildConfig = DEFAULT, tap=_no_tap) -> DataFrame:
+def prepare_reviews(raw: DataFrame, cfg: BuildConfig = DEFAULT, tap=_no_tap, groups=()) -> DataFrame:
     capped = rev.cap_reviews(raw, cfg.review_cap)
-    return rev.clean_reviews(capped, cfg.min_review_words, cfg.default_rating, tap=tap)
+    return rev.clean_reviews(capped, cfg.min_review_words, cfg.default_rating, tap=tap, groups=groups)
+
+
+def _all_phrases(cfg: BuildConfig) -> tuple[tuple[str, ...], ...]:
+    return phrase_groups(cfg.skin_lexicon, cfg.concern_lexicon, blocklist=cfg.complaint_phrases)
 
 
 def prepare_catalog(raw: DataFrame | None, cfg: BuildConfig = DEFAULT) -> DataFrame | None:
@@ -78,9 +83,10 @@ def prepare_catalog(raw: DataFrame | None, cfg: BuildConfig = DEFAULT) -> DataFr
 def profiles_from_clean(clean: DataFrame, catalog: DataFrame | None,
                         cfg: BuildConfig = DEFAULT, tap=_no_tap) -> DataFrame:
     """Per-product profile with top quotes, for products with enough joined reviews."""
+    found = [c for c in clean.columns if c == found_name(_all_phrases(cfg))]
     tagged = tag_reviews(clean.select("product_id", "clean_text", "word_count", "rating",
-                                      "helpful_vote", "verified_purchase"),
-                         cfg.skin_lexicon, cfg.concern_lexicon)
+                                      "helpful_vote", "verified_purchase", *found),
+                         cfg.skin_lexicon, cfg.concern_lexicon, cfg.complaint_phrases)
     stats = product_stats(tagged, cfg.skin_lexicon, cfg.concern_lexicon,
                           cfg.quote_min_words, cfg.complaint_phrases)
     joined = tap(attach_listing(stats, catalog), "joined",
@@ -97,7 +103,7 @@ def pairs_from_profiles(profiles: DataFrame, cfg: BuildConfig = DEFAULT) -> Data
 def build_dataset(reviews: DataFrame, catalog: DataFrame | None = None,
                   cfg: BuildConfig = DEFAULT) -> DataFrame:
     """Raw reviews (and catalog, if any) to chat-formatted pairs with their split."""
-    clean = prepare_reviews(reviews, cfg)
+    clean = prepare_reviews(reviews, cfg, groups=_all_phrases(cfg))
     profiles = profiles_from_clean(clean, prepare_catalog(catalog, cfg), cfg)
     return pairs_from_profiles(profiles, cfg)
 

@@ -60,3 +60,10 @@ def test_long_texts_are_cleaned_once_per_row(spark):
     assert [tuple(r) for r in kept.select("clean_text", "word_count").collect()] == [("a b", 2)]
     plan = kept._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("<[^>]+>") == 1 and plan.count("split(") == 1
+
+
+def test_build_looks_up_phrases_while_cleaning(spark, data_dir):
+    # a substring test per phrase would name each phrase in the plan and read every text that often
+    base = os.path.join(data_dir, "sf0.01")
+    plan = _plan(bd.build_dataset(t.raw_reviews(spark, base), t.raw_catalog(spark, base)))
+    assert "greasy skin" not in plan and "counterfeit" not in plan
