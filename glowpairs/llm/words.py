@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from array import array
 from collections.abc import Iterator
@@ -175,7 +176,12 @@ _encoders: dict[str, TextEncoder] = {}
 
 
 def shared_encoder(path: str) -> TextEncoder:
-    """One encoder per Python worker, kept between its tasks."""
+    """One encoder per Python worker, kept between its tasks.
+
+    Spark already runs a worker per core, so unless the environment asks for them the tokenizer
+    gets no threads of its own, which would mostly wait for each other.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _encoders:
         _encoders[path] = TextEncoder(path)
     return _encoders[path]

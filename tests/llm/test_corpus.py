@@ -4,6 +4,8 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from base64 import b32encode
 from collections import Counter, defaultdict
@@ -292,6 +294,18 @@ def test_words_with_marks_are_encoded_once(file, stems):
     assert len(encoder.known) - known == stems
 
 
+def test_shared_encoders_start_no_threads(tokenizer):
+    code = """if True:
+        import os, sys
+        from glowpairs.llm.words import shared_encoder
+        threads = len(os.listdir("/proc/self/task"))
+        shared_encoder(sys.argv[1]).tokenizer.encode_batch_fast(["serum"] * 1000)
+        print(len(os.listdir("/proc/self/task")) - threads)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"} | {"PYTHONPATH": os.pathsep.join(sys.path)}
+    ran = subprocess.run([sys.executable, "-c", code, tokenizer], env=env, capture_output=True, text=True, check=True)
+    assert ran.stdout.strip() == "0"
+
+
 def test_archives(spark):
     pages = [(i, u, None if t is None else t.encode(), "x") for i, (u, t) in enumerate(
         [("http://a.example/é x", "<p>1</p>"), (None, None), ("http://b.example", ""), ("http://c.example", "<p>1</p>"),
