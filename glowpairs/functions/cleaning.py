@@ -19,11 +19,13 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from .phrases import find_phrases
 
 TAG = r"<[^>]+>"
-#: Tokens in brackets, in the order in which they are replaced by a space.
-TOKENS = (r"\[\[[A-Z]+:[^\]]*\]\]", r"\[[A-Z]+:[^\]]*\]")
+#: How tokens in brackets begin, and their pattern, in the order in which they are replaced by a space.
+TOKENS = (("[[", r"\[\[[A-Z]+:[^\]]*\]\]"), ("[", r"\[[A-Z]+:[^\]]*\]"))
 #: Python's white space but the space itself, as the inside of a character class.
 OTHER_SPACE = (r"\t\n\x0B\f\r\x1C-\x1F\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}")
+#: White space that isn't a single space already. Leaving those out spares a replacement per word.
+SPACES = f"[{OTHER_SPACE}][ {OTHER_SPACE}]*| [ {OTHER_SPACE}]+"
 
 
 def _rewrite(texts: pa.Array, mask: pa.Array, change) -> pa.Array:
@@ -35,11 +37,11 @@ def clean_texts(texts: pa.Array, tag: str = TAG) -> pa.Array:
     """The clean text of each text, null where nothing is left."""
     texts = _rewrite(texts, pc.match_substring(texts, "&"),
                      lambda some: pa.array([html.unescape(t) for t in some.to_pylist()], some.type))
-    for sign, pattern in (("<", tag), *(("[", token) for token in TOKENS)):
+    for sign, pattern in (("<", tag), *TOKENS):
         texts = _rewrite(texts, pc.match_substring(texts, sign),
                          lambda some, pattern=pattern: pc.replace_substring_regex(some, pattern, " "))
     texts = _rewrite(texts, pc.match_substring_regex(texts, f"[{OTHER_SPACE}]|  "),
-                     lambda some: pc.replace_substring_regex(some, f"[ {OTHER_SPACE}]+", " "))
+                     lambda some: pc.replace_substring_regex(some, SPACES, " "))
     texts = pc.ascii_trim(texts, " ")
     return pc.if_else(pc.equal(texts, ""), pa.scalar(None, texts.type), texts)
 

@@ -10,11 +10,14 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
     Large inputs are split by the file scan already and pass unchanged; a small table in
     one file (a single scan task) is spread so that the per-row text work that follows
-    runs on every core instead of one.
+    runs on every core instead of one. Spark has to run the joins and groupings of `df` to
+    tell its partitions, so a table of many files is not asked for them.
     """
     if df.isStreaming:
         return df
     want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= want:
+        return df
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
 

@@ -3,6 +3,7 @@
 import os
 import re
 
+from glowpairs.functions.layout import spread
 from glowpairs.operators import reviews as rev
 from glowpairs.plans import build as bd
 from glowpairs.plans import tables as t
@@ -67,3 +68,15 @@ def test_build_looks_up_phrases_while_cleaning(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     plan = _plan(bd.build_dataset(t.raw_reviews(spark, base), t.raw_catalog(spark, base)))
     assert "greasy skin" not in plan and "counterfeit" not in plan
+
+
+def test_spreading_a_join_of_many_files_runs_nothing(spark, tmp_path):
+    spark.range(100).repartition(8).write.parquet(f"{tmp_path}/many")
+    many = spark.read.parquet(f"{tmp_path}/many")
+    joined = many.join(many.hint("merge"), "id", "left_semi")
+    spark.sparkContext.setJobGroup("spread", "spread")
+    try:
+        spread(joined, min_partitions=8)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spread")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
