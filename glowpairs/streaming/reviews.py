@@ -22,6 +22,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,7 +35,7 @@ from ..plans import storage
 
 ACCEPTED_COLUMNS = ("product_id", "clean_text", "word_count", "rating", "helpful_vote",
                     "verified_purchase", "user_id", "timestamp", "arrived_at")
-
+ARRIVAL_ORDER = ("arrived_at", "helpful_vote", "rating", "verified_purchase", "user_id", "timestamp")
 
 KEY_BYTES = 16
 KEY_GROUPS = 512
@@ -49,14 +51,17 @@ def _earliest(reviews: pd.DataFrame) -> pd.DataFrame:
     repeated = reviews["key"].duplicated(keep=False)
     if not repeated.any():
         return reviews
-    order = ["arrived_at", "helpful_vote", "rating", "verified_purchase", "user_id", "timestamp"]
-    first = reviews[repeated].sort_values(order, ascending=[True] + [False] * 5, kind="stable").drop_duplicates("key")
+    first = reviews[repeated].sort_values(list(ARRIVAL_ORDER), ascending=[True] + [False] * 5, kind="stable").drop_duplicates("key")
     return pd.concat([reviews[~repeated], first])
 
 
-def _earliest_per_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _earliest_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The earliest record of each key of a batch. Texts stay in Arrow, and most batches repeat no key."""
     for reviews in batches:
-        yield _earliest(reviews)
+        if pc.count_distinct(reviews["key"], mode="all").as_py() < len(reviews):
+            order = reviews.select(["key", *ARRIVAL_ORDER]).to_pandas()
+            reviews = reviews.take(pa.array(_earliest(order).index.to_numpy()))
+        yield reviews
 
 
 def _accept_new(group: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -83,7 +88,7 @@ def first_arrivals(reviews: DataFrame, cfg: BuildConfig = DEFAULT, key_groups: i
     usable = rev.fill_review_defaults(
         rev.usable_reviews(reviews, cfg.min_review_words, extra=("arrived_at",)), cfg.default_rating)
     keyed = usable.select(review_key(F.col("product_id"), F.col("clean_text")).alias("key"), *ACCEPTED_COLUMNS)
-    return (keyed.mapInPandas(_earliest_per_batch, keyed.schema)
+    return (keyed.mapInArrow(_earliest_per_batch, keyed.schema)
             .withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(key_groups))).groupBy("key_group")
             .applyInPandasWithState(_accept_new, usable.select(*ACCEPTED_COLUMNS).schema, "keys binary", "append",
                                     GroupStateTimeout.NoTimeout))

@@ -228,3 +228,17 @@ def test_earliest_record_of_repeated_keys():
     assert sorted(zip(found["key"], found["arrived_at"], found["helpful_vote"])) == [(b"a", 1, 4), (b"b", 5, 1)]
     alone = frame.iloc[:2]
     assert _earliest(alone) is alone
+
+
+def test_batches_keep_the_earliest_record_of_a_key_in_arrow():
+    import pyarrow as pa
+
+    from glowpairs.streaming.reviews import _earliest_per_batch
+    rows = [(b"a", 2, 9, "late"), (b"b", 5, 1, "alone"), (b"a", 1, 3, "few votes"), (b"a", 1, 4, "first")]
+    batch = pa.RecordBatch.from_pylist([
+        {"key": k, "arrived_at": at, "helpful_vote": votes, "clean_text": text, "rating": 3.0, "verified_purchase": False,
+         "user_id": None, "timestamp": None} for k, at, votes, text in rows])
+    found, = _earliest_per_batch(iter([batch]))
+    assert sorted(found["clean_text"].to_pylist()) == ["alone", "first"]
+    alone, = _earliest_per_batch(iter([batch.slice(0, 2)]))
+    assert alone.equals(batch.slice(0, 2))
